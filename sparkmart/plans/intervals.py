@@ -110,11 +110,12 @@ def _dag_spans(dag_runs: DataFrame, families, as_of: Column) -> DataFrame:
         dag_runs.where(_family_filter(col("dag_id"), families))
         .groupBy(col("dag_id"))
         .agg(F.min(col("execution_date")).alias("__first_run"))
+        .withColumn("__as_of", as_of)
     )
     return firsts.select(
         "dag_id",
         _family_expr(F.col("dag_id"), families, "ceil_index", F.col("__first_run")).alias("__lo"),
-        (_family_expr(F.col("dag_id"), families, "floor_index", as_of) - F.lit(1)).alias("__hi"),
+        (_family_expr(F.col("dag_id"), families, "floor_index", F.col("__as_of")) - F.lit(1)).alias("__hi"),
     )
 
 
@@ -162,6 +163,7 @@ def latest_missing_interval(
 # ---------------------------------------------------------------- backfill
 
 BACKFILL_TABLE = "gold.daily_task_totals"
+PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def daily_task_totals(task_instances: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
@@ -197,10 +199,13 @@ def backfill_partitions(
             totals.limit(0).write.format("parquet").partitionBy("interval_date")
             .option("path", table_location(spark, table, root)).saveAsTable(qualified(table))
         )
-    (
-        totals.write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(qualified(table), overwrite=True)
-    )
+    # insertInto reads the overwrite mode from the session, so set it for this write only.
+    previous = spark.conf.get(PARTITION_OVERWRITE_MODE)
+    spark.conf.set(PARTITION_OVERWRITE_MODE, "dynamic")
+    try:
+        totals.write.insertInto(qualified(table), overwrite=True)
+    finally:
+        spark.conf.set(PARTITION_OVERWRITE_MODE, previous)
     if dates is not None:
         present = {r[0] for r in totals.select("interval_date").distinct().collect()}
         empty = [d for d in dates if d not in present]

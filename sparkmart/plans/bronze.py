@@ -118,7 +118,7 @@ def bronze_ingest_manifest(
 
 
 def run_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bronze_ingest(spark, "district", BronzeSource(source_dir=source_dir), show_schema=False)
+    return bronze_ingest(spark, "district", BronzeSource(source_dir=source_dir))
 
 
 def run_bronze_ingest_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

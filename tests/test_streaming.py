@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 
 from sparkmart.plans.cleaning import clean_properties
 from sparkmart.plans.market import data_services_extract, retail_pois
-from sparkmart.plans.runlog import run_alerts
+from sparkmart.plans.runlog import deadline_status, run_alerts
 from sparkmart.sources.tables import read_source
+from sparkmart.streaming.deadlines import current_deadline_labels, stream_deadline_status
 from sparkmart.streaming.jobs import (
     stream_catchup_ingest,
     stream_interval_totals,
@@ -88,3 +89,15 @@ def test_interval_stream_emits_closed_windows_once(spark, sf_dir, scratch_dir):
     max_end = allrows.agg({"end_date": "max"}).collect()[0][0]
     for r in out.collect():
         assert r["window_end"] <= max_end - dt.timedelta(seconds=30)
+
+
+def test_live_deadlines_converge_to_batch_after_restart(spark, sf_dir, scratch_dir):
+    source = f"{scratch_dir}/source"
+    write_first, write_rest, _ = _split_files(sf_dir, "dag_runs", source)
+    write_first()
+    sink = f"{scratch_dir}/labels"
+    stream_deadline_status(spark, source, sink).awaitTermination()
+    write_rest()
+    stream_deadline_status(spark, source, sink).awaitTermination()
+    live = current_deadline_labels(spark.read.parquet(sink))
+    assert rows(live) == rows(deadline_status(read_source(spark, sf_dir, "dag_runs")))

@@ -13,6 +13,7 @@ from sparkmart.plans import (
     bronze,
     cleaning,
     cleaning_sql,
+    density,
     district_copy,
     intervals,
     intervals_sql,
@@ -57,6 +58,7 @@ UNORDERED = [
     ("stream_interval_totals", streams.run_stream_interval_totals, intervals_sql.STREAM_INTERVAL_TOTALS_SQL),
     ("stream_retail_pois_ingest", streams.run_stream_retail_pois_ingest, market_sql.RETAIL_POIS_SQL),
     ("stream_run_alerts", streams.run_stream_run_alerts, runlog_sql.RUN_ALERTS_SQL),
+    ("district_poi_density", density.run_district_poi_density, density.DISTRICT_POI_DENSITY_SQL),
 ]
 
 # Queries whose row order is part of the result.

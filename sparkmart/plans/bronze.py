@@ -25,6 +25,7 @@ from ..session import resolve_at
 from ..sources.catalog import catalog_table_scan, replace_table
 from ..sources.jdbc import JdbcConnection, jdbc_sink, jdbc_table_scan
 from ..sources.tables import read_source
+from .manifest import DEFAULT_PARALLEL_CHAINS, run_chains
 
 BRONZE_NAMESPACE = "bronze"
 GEOMETRY_COLUMN = "geometry"
@@ -101,19 +102,21 @@ def bronze_ingest_manifest(
     manifest: Sequence[str] = BRONZE_MANIFEST,
     target: BronzeTarget = BronzeTarget(),
     at: dt.datetime | None = None,
+    parallel: int = DEFAULT_PARALLEL_CHAINS,
 ) -> DataFrame:
     """Copy every manifest table independently; report rows written and status per table.
 
     A table that fails gets status 'failed' and NULL rows; the others still load.
     """
     at = resolve_at(at)
-    report: list[tuple[str, int | None, str]] = []
-    for table in manifest:
-        try:
-            written = bronze_ingest(spark, table, source, target, at, show_schema=False)
-            report.append((table, written.count(), "loaded"))
-        except Exception:  # the failure is the reported outcome of this table
-            report.append((table, None, "failed"))
+
+    def copy(table: str) -> int:
+        return bronze_ingest(spark, table, source, target, at, show_schema=False).count()
+
+    report = [
+        (table, rows, "loaded" if error is None else "failed")
+        for table, rows, error in run_chains(list(manifest), copy, parallel)
+    ]
     return spark.createDataFrame(report, "table_name string, total_rows bigint, status string")
 
 

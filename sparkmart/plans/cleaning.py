@@ -48,6 +48,7 @@ from ..session import resolve_at, warehouse_root
 from ..sources.catalog import catalog_table_scan, ensure_namespace, replace_table
 from ..sources.files import parquet_scan, parquet_sink
 from ..sources.tables import read_source
+from .manifest import DEFAULT_PARALLEL_CHAINS, run_chains
 
 CLEANING_NAMESPACE = "final_etl_airflow"
 
@@ -215,6 +216,20 @@ def table_transform(
     return df.transform(fn, **params)
 
 
+def validate_before_write(table: str, df: DataFrame) -> None:
+    """Fail before anything is written if ``df`` cannot be cleaned as ``table``.
+
+    Checks that the columns to drop exist and, for listings, that every run date parses.
+    """
+    if table == "australian_accident":
+        require_columns(df, ACCIDENT_DROPPED)
+    elif table == "australian_property":
+        require_columns(df, PROPERTY_DROPPED + (PROPERTY_RUN_DATE,))
+        check_run_dates(df)
+    elif table == "australian_population":
+        require_columns(df, [POPULATION_ORDER])
+
+
 def cleaning_chain(
     spark: SparkSession,
     source_dir: str,
@@ -229,9 +244,9 @@ def cleaning_chain(
     lost executor recomputes from it instead of from the source.
     """
     folder = f"{staging}/data/{CLEANING_NAMESPACE}/{table}"
-    extracted = parquet_scan(spark, parquet_sink(read_source(spark, source_dir, table), f"{folder}/extracted.parquet"))
-    if table == "australian_property":
-        check_run_dates(extracted)
+    source = read_source(spark, source_dir, table)
+    validate_before_write(table, source)
+    extracted = parquet_scan(spark, parquet_sink(source, f"{folder}/extracted.parquet"))
     cleaner = CLEANERS.get(table)
     cleaned = cleaner(extracted, at) if cleaner else audit_stamp_text(extracted, at)
     transformed = parquet_scan(spark, parquet_sink(cleaned, f"{folder}/transformed.parquet"))
@@ -246,6 +261,7 @@ def australian_cleaning_etl(
     at: dt.datetime | None = None,
     root: str | None = None,
     staging: str | None = None,
+    parallel: int = DEFAULT_PARALLEL_CHAINS,
 ) -> DataFrame:
     """Run the cleaning chain for every manifest table with one shared load time.
 
@@ -254,7 +270,13 @@ def australian_cleaning_etl(
     at = resolve_at(at)
     staging = (staging or root or warehouse_root(spark)).rstrip("/")
     ensure_namespace(spark, CLEANING_NAMESPACE)
-    report = [(t, cleaning_chain(spark, source_dir, t, at, staging, root)) for t in manifest]
+    outcomes = run_chains(
+        list(manifest), lambda t: cleaning_chain(spark, source_dir, t, at, staging, root), parallel
+    )
+    failed = [(t, e) for t, _, e in outcomes if e is not None]
+    if failed:
+        raise failed[0][1]
+    report = [(t, rows) for t, rows, _ in outcomes]
     return spark.createDataFrame(report, "table_name string, total_rows bigint")
 
 

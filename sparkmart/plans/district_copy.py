@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.columns import drop_columns_strict
+from ..operators.columns import drop_columns_strict, require_columns
 from ..session import warehouse_root
 from ..sources.catalog import catalog_table_scan, ensure_namespace, replace_table
 from ..sources.files import parquet_scan, parquet_sink
@@ -42,8 +42,10 @@ def district_copy_report(
     """Stage the district table, drop its geometry, replace etl_airflow.district and report."""
     staging = (staging or root or warehouse_root(spark)).rstrip("/")
     folder = f"{staging}/data/{COPY_NAMESPACE}/{COPY_TABLE}"
+    source = read_source(spark, source_dir, COPY_TABLE)
+    require_columns(source, [GEOMETRY_COLUMN])
     ensure_namespace(spark, COPY_NAMESPACE)
-    extracted = parquet_scan(spark, parquet_sink(read_source(spark, source_dir, COPY_TABLE), f"{folder}/extracted.parquet"))
+    extracted = parquet_scan(spark, parquet_sink(source, f"{folder}/extracted.parquet"))
     transformed = parquet_scan(
         spark, parquet_sink(drop_columns_strict(extracted, [GEOMETRY_COLUMN]), f"{folder}/transformed.parquet")
     )

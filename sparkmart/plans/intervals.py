@@ -192,7 +192,9 @@ def backfill_partitions(
     Partitions of other dates keep what they held. A chosen date that has no rows
     ends empty: its partition is dropped from the table. Returns the table's rows.
     """
-    totals = daily_task_totals(task_instances, dates)
+    # One writer per date: without clustering, every task would write a file into
+    # every date it holds, multiplying small files by the task count.
+    totals = daily_task_totals(task_instances, dates).repartition("interval_date")
     ensure_namespace(spark, table.split(".")[0])
     if not spark.catalog.tableExists(table):
         (

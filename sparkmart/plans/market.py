@@ -48,6 +48,7 @@ from ..sources.catalog import catalog_table_scan, ensure_namespace, replace_tabl
 from ..sources.files import csv_scan, csv_sink
 from ..sources.sql import sql_file
 from ..sources.tables import read_source
+from .manifest import DEFAULT_PARALLEL_CHAINS, run_chains
 
 # Layer names of the warehouse.
 MARKET_NAMESPACE = "final_etl_airflow"
@@ -312,6 +313,7 @@ def market_potential_etl(
     manifest: Sequence[str] = MARKET_MANIFEST,
     root: str | None = None,
     staging: str | None = None,
+    parallel: int = DEFAULT_PARALLEL_CHAINS,
 ) -> DataFrame:
     """Run every manifest chain, then rebuild the datamart if all of them loaded.
 
@@ -322,14 +324,9 @@ def market_potential_etl(
     base = (root or warehouse_root(spark)).rstrip("/")
     staging = (staging or f"{base}/staging/{MARKET_NAMESPACE}").rstrip("/")
     ensure_namespace(spark, MARKET_NAMESPACE)
-    report: list[tuple[str, int | None]] = []
-    errors: list[str] = []
-    for table in manifest:
-        try:
-            report.append((table, market_chain(spark, source_dir, table, staging, root)))
-        except Exception as exc:  # each chain is independent; the error is reported below
-            report.append((table, None))
-            errors.append(f"{table}: {exc}")
+    outcomes = run_chains(list(manifest), lambda t: market_chain(spark, source_dir, t, staging, root), parallel)
+    report: list[tuple[str, int | None]] = [(t, rows) for t, rows, _ in outcomes]
+    errors = [f"{t}: {e}" for t, _, e in outcomes if e is not None]
     if errors:
         raise ChainFailure("market chains failed: " + "; ".join(errors), report)
     if {"demografi", "data_services"} <= set(manifest):

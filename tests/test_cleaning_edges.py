@@ -163,3 +163,17 @@ def test_population_corrected(spark):
         (2, "0", "0", "0", 0, 0.0, "2026-01-02 03:04:05"),
         (3, "x", None, "", 12, 1000.25, "2026-01-02 03:04:05"),
     ]
+
+
+def test_cleaning_chain_fails_before_writing(spark, scratch_dir):
+    import os
+
+    from sparkmart.plans.cleaning import cleaning_chain
+
+    source = os.path.join(scratch_dir, "src")
+    bad = _properties(spark, ["2024-01-31", "31/01/2024"])
+    bad.write.parquet(os.path.join(source, "australian_property.parquet"))
+    staging = os.path.join(scratch_dir, "staging")
+    with pytest.raises(ValueError):
+        cleaning_chain(spark, source, "australian_property", AT, staging, root=scratch_dir)
+    assert not os.path.exists(staging)

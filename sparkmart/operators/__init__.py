@@ -29,6 +29,7 @@ from .relational import (
     full_outer_merge,
     group_count_non_null,
     group_sum,
+    latest_per_key,
     row_count,
     sort_asc_nulls_last,
     sort_desc_nulls_first,
@@ -57,6 +58,7 @@ __all__ = [
     "full_outer_merge",
     "group_count_non_null",
     "group_sum",
+    "latest_per_key",
     "normalize_column_names",
     "null_missing_tokens",
     "rename_columns",

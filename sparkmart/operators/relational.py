@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import col
@@ -144,6 +144,22 @@ def full_outer_merge(
     return joined.select(*out)
 
 
+# ---------------------------------------------------------------- latest per key
+
+def latest_per_key(
+    df: DataFrame, key: str, order: Sequence[Column]
+) -> DataFrame:
+    """One row per ``key``: the first row by ``order`` (which must end in a unique column).
+
+    Spark plans ``row_number() == 1`` as a group limit that also runs before the
+    shuffle, so each map task forwards at most one row per key: a key holding a large
+    share of the rows does not pile up in one task.
+    """
+    w = Window.partitionBy(col(key)).orderBy(*order)
+    ranked = df.withColumn("__rn", F.row_number().over(w))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
+
+
 # ---------------------------------------------------------------- sorts and positions
 
 def sort_desc_nulls_last(df: DataFrame, value: str, tie_breakers: Sequence[str] = ()) -> DataFrame:

@@ -40,6 +40,7 @@ from ..operators.relational import (
     filter_threshold,
     full_outer_merge,
     group_sum,
+    latest_per_key,
     sort_asc_nulls_last,
     sort_desc_nulls_last,
 )
@@ -344,3 +345,28 @@ def market_potential_etl(
 def run_market_potential_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """The market ETL over the three market tables of ``source_dir``."""
     return market_potential_etl(spark, source_dir)
+
+
+# ---------------------------------------------------------------- POI versions
+
+# Order of the row kept per POI: latest update first, then the other columns, so that
+# the choice is deterministic when two versions share an update time.
+POI_VERSION_ORDER = (
+    "updated_at", "poi_name", "category", "tags", "source", "address", "district",
+    "city", "province", "latitude", "longitude",
+)
+
+
+def latest_poi_versions(data_services: DataFrame) -> DataFrame:
+    """One row per poi_id: its latest version by updated_at, all columns unchanged.
+
+    The feeds deliver exact copies and later versions of a POI, late and out of
+    order. The window's row limit also runs before the shuffle, so a POI with very
+    many copies forwards at most one row per map task.
+    """
+    order = [col(c).desc_nulls_last() for c in POI_VERSION_ORDER]
+    return latest_per_key(data_services, "poi_id", order)
+
+
+def run_latest_poi_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_poi_versions(read_source(spark, source_dir, "data_services"))

@@ -101,3 +101,17 @@ SELECT 'demografi', CAST(COUNT(*) AS BIGINT) FROM ({SES_BY_DISTRICT_SQL}) b
 UNION ALL
 SELECT 'data_services', CAST(COUNT(*) AS BIGINT) FROM ({RETAIL_POIS_SQL}) c
 """
+
+LATEST_POI_VERSIONS_SQL = """
+SELECT poi_id, poi_name, category, tags, source, address, district, city, province,
+       latitude, longitude, updated_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY poi_id
+        ORDER BY updated_at DESC NULLS LAST, poi_name DESC NULLS LAST, category DESC NULLS LAST,
+                 tags DESC NULLS LAST, source DESC NULLS LAST, address DESC NULLS LAST,
+                 district DESC NULLS LAST, city DESC NULLS LAST, province DESC NULLS LAST,
+                 latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+    FROM data_services
+) WHERE rn = 1
+"""

@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ..functions.json import json_decode, json_encode
 from ..functions.time import truncate_minute, utc_text, utc_text_trimmed
 from ..operators.columns import col
+from ..operators.relational import latest_per_key
 from ..sources.catalog import catalog_table_scan, replace_table
 from ..sources.tables import read_source
 
@@ -62,20 +63,6 @@ def upstream_name(dag_id: Column, prefix: str, upstream_prefix: str) -> Column:
 
 # ---------------------------------------------------------------- latest run
 
-def latest_per_key(
-    df: DataFrame, key: str, order: Sequence[Column]
-) -> DataFrame:
-    """One row per ``key``: the first row by ``order`` (which must end in a unique column).
-
-    Spark plans ``row_number() == 1`` as a group limit that also runs before the
-    shuffle, so each map task forwards at most one row per key: a key holding a large
-    share of the rows does not pile up in one task.
-    """
-    w = Window.partitionBy(col(key)).orderBy(*order)
-    ranked = df.withColumn("__rn", F.row_number().over(w))
-    return ranked.where(F.col("__rn") == 1).drop("__rn")
-
-
 def latest_run_per_dag(dag_runs: DataFrame) -> DataFrame:
     """Each workflow's latest run: latest execution_date, then greatest run_id, then id."""
     return latest_per_key(

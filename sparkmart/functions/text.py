@@ -14,9 +14,6 @@ from pyspark.sql.types import DataType, NumericType
 # fraction), optional exponent; surrounding white space is allowed.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Wide enough for any bigint plus nine fractional digits; wider text is out of range.
-_WIDE_DECIMAL = "decimal(38,9)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,6 +29,11 @@ def strip_thousands(c: Column | str) -> Column:
     return F.translate(_col(c), ",", "")
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """Remove leading and trailing ASCII white space (space, tab, newlines, form feed)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def is_number_text(c: Column | str) -> Column:
     """True when the text is a plain decimal number (see ``NUMBER_PATTERN``)."""
     return _col(c).rlike(NUMBER_PATTERN)
@@ -40,18 +42,25 @@ def is_number_text(c: Column | str) -> Column:
 def to_long_or_zero(c: Column | str) -> Column:
     """Read a decimal number and truncate toward zero; bad, missing or out of range gives 0.
 
-    Going through a wide decimal keeps every bigint digit exact ('12.7' gives 12,
-    '-5' gives -5) where a double would round large values.
+    Without an exponent the integer part is cut from the text itself, so every digit
+    is exact and nothing is rounded ('12.7' gives 12, '0.9999999999' gives 0, '-5'
+    gives -5). With an exponent the number is read as a double and truncated.
     """
-    text = _col(c).cast("string")
-    wide = F.when(is_number_text(text), F.trim(text).try_cast(_WIDE_DECIMAL))
-    return F.coalesce(wide.try_cast("bigint"), F.lit(0).cast("bigint"))
+    text = strip_spaces(_col(c).cast("string"))
+    sign = F.regexp_extract(text, r"^([+-]?)", 1)
+    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)).try_cast("bigint")
+    scaled = text.try_cast("double")
+    from_double = F.when(F.abs(scaled) < F.lit(9.2e18), scaled.try_cast("bigint"))
+    has_exponent = text.rlike("[eE]")
+    value = F.when(is_number_text(text), F.when(has_exponent, from_double).otherwise(whole))
+    return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
 def to_double_or_zero(c: Column | str) -> Column:
     """Read a decimal number as a double; anything else ('NaN', '1d', words, NULL) gives 0.0."""
-    text = _col(c).cast("string")
-    parsed = F.when(is_number_text(text), F.trim(text).try_cast("double"))
+    text = strip_spaces(_col(c).cast("string"))
+    parsed = F.when(is_number_text(text), text.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0))
 
 

@@ -14,16 +14,21 @@ def _digits_long(c: str) -> str:
 
 
 def _count(c: str) -> str:
-    t = f"replace({c}, ',', '')"
+    t = f"regexp_replace(replace({c}, ',', ''), '^\\s+|\\s+$', '', 'g')"
+    whole = (
+        f"TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+        f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT)"
+    )
+    scaled = f"TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT)"
     return (
         f"COALESCE(CASE WHEN regexp_matches({t}, '{NUMBER_RE}') "
-        f"THEN TRY_CAST(trunc(TRY_CAST(trim({t}) AS DECIMAL(38,9))) AS BIGINT) END, 0)"
+        f"THEN CASE WHEN regexp_matches({t}, '[eE]') THEN {scaled} ELSE {whole} END END, 0)"
     )
 
 
 def _measure(c: str) -> str:
-    t = f"replace({c}, ',', '')"
-    return f"COALESCE(CASE WHEN regexp_matches({t}, '{NUMBER_RE}') THEN TRY_CAST(trim({t}) AS DOUBLE) END, 0.0)"
+    t = f"regexp_replace(replace({c}, ',', ''), '^\\s+|\\s+$', '', 'g')"
+    return f"COALESCE(CASE WHEN regexp_matches({t}, '{NUMBER_RE}') THEN TRY_CAST({t} AS DOUBLE) END, 0.0)"
 
 
 def _dash(c: str) -> str:

@@ -105,11 +105,14 @@ def parse_timestamp_ntz(c: Column | str, fmt: str = "yyyy-MM-dd", strict: bool =
     (also when ANSI mode is off); otherwise it becomes NULL.
     """
     col = _col(c)
-    parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+    # Validity is tested with the lenient parser; only valid text reaches the strict,
+    # zone-less parser, which therefore never raises on its own.
+    valid = F.try_to_timestamp(col, F.lit(fmt)).isNotNull()
+    parsed = F.to_timestamp_ntz(F.when(valid, col), F.lit(fmt))
     if not strict:
         return parsed
     message = F.concat(F.lit(f"cannot parse timestamp with pattern '{fmt}': "), col)
-    return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.when(col.isNotNull() & ~valid, F.raise_error(message)).otherwise(parsed)
 
 
 def coalesce_default(c: Column | str, default) -> Column:

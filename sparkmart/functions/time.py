@@ -10,24 +10,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_utc_wall_clock(c: Column | str) -> Column:
-    """Shift an instant so that the session renders it as its UTC wall-clock time.
+# The epoch as a zone-less timestamp; adding epoch microseconds to it gives the UTC
+# wall-clock time of an instant without consulting any time zone.
+_NTZ_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-    Under a UTC session this is the identity; under any other session zone the text
-    functions below still print UTC.
+
+def utc_wall_clock(c: Column | str) -> Column:
+    """An instant as the zone-less timestamp of its UTC wall-clock time.
+
+    Pure epoch arithmetic, so it is exact under any session zone, daylight-saving
+    transitions included.
     """
-    return F.to_utc_timestamp(_col(c), F.current_timezone())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_NTZ_EPOCH))
 
 
-def utc_text(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """An instant as UTC text with a datetime pattern."""
-    return F.date_format(as_utc_wall_clock(c), fmt)
+def utc_text(c: Column | str) -> Column:
+    """An instant as UTC text 'yyyy-MM-dd HH:mm:ss', to the second.
+
+    Cut from the text of the zone-less value: ``date_format`` would convert it back
+    through the session zone and shift times inside a daylight-saving gap.
+    """
+    return F.substring(utc_wall_clock(c).cast("string"), 1, 19)
 
 
 def utc_text_trimmed(c: Column | str) -> Column:
     """An instant as UTC 'yyyy-MM-dd HH:mm:ss', plus the fraction of a second without
     trailing zeros when it is not zero (Spark's own timestamp-to-text rule)."""
-    return as_utc_wall_clock(c).cast("string")
+    return utc_wall_clock(c).cast("string")
 
 
 MICROS_PER_MINUTE = 60_000_000

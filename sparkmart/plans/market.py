@@ -23,7 +23,6 @@ is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Callable, Sequence

@@ -110,3 +110,31 @@ def test_cleaning_matches_oracle(spark, data_dir, scale, name, table, fn, templa
     folder = str(data_dir / scale)
     actual = spark_rows(fn(read_source(spark, folder, table)))
     assert_same_multiset(actual, duck(folder, template.format(at=AT_TEXT)))
+
+
+ZONE_SENSITIVE = [c for c in UNORDERED if c[0] in {
+    "run_alerts", "run_record_to_long", "interval_totals_daily_0700_jakarta",
+    "interval_totals_friday_two_hourly", "backfill_partitions", "upstream_readiness",
+    "deadline_status", "conf_json_encode", "csv_round_trip", "missing_intervals",
+}]
+
+
+@pytest.mark.parametrize("name,fn,sql", ZONE_SENSITIVE, ids=[c[0] for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone(spark, sf_dir, name, fn, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        actual = spark_rows(fn(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_multiset(actual, duck(sf_dir, sql))
+
+
+def test_cleaning_does_not_depend_on_session_zone(spark, sf_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        actual = spark_rows(clean_properties(read_source(spark, sf_dir, "australian_property"), AT))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_multiset(actual, duck(sf_dir, cleaning_sql.CLEAN_PROPERTIES_SQL_TEMPLATE.format(at=AT_TEXT)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from sparkmart.functions.time import utc_text, utc_text_trimmed
 from sparkmart.plans.intervals import backfill_partitions
 from sparkmart.plans.runlog import (
@@ -88,15 +90,26 @@ def test_long_form_text(spark):
     assert rows["id"] == ("bigint", "7")
 
 
-def test_utc_text_under_another_session_zone(spark):
-    df = spark.createDataFrame([(ts(2026, 1, 2, 23, 30, 0, 500000),)], "t timestamp")
+@pytest.mark.parametrize("zone", ["Asia/Jakarta", "America/New_York", "Europe/Berlin"])
+def test_utc_text_under_another_session_zone(spark, zone):
+    # 2026-03-08 07:30 UTC is inside New York's spring-forward gap when read as a
+    # local time, and 2026-10-25 00:30 UTC sits in Berlin's repeated hour.
+    instants = [ts(2026, 1, 2, 23, 30, 0, 500000), ts(2026, 3, 8, 2, 30), ts(2026, 3, 8, 7, 30),
+                ts(2026, 10, 25, 0, 30), ts(2026, 10, 25, 1, 30)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
-        got = df.select(utc_text("t").alias("a"), utc_text_trimmed("t").alias("b")).collect()[0]
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [tuple(r) for r in df.select(utc_text("t"), utc_text_trimmed("t")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert tuple(got) == ("2026-01-02 23:30:00", "2026-01-02 23:30:00.5")
+    assert got == [
+        ("2026-01-02 23:30:00", "2026-01-02 23:30:00.5"),
+        ("2026-03-08 02:30:00", "2026-03-08 02:30:00"),
+        ("2026-03-08 07:30:00", "2026-03-08 07:30:00"),
+        ("2026-10-25 00:30:00", "2026-10-25 00:30:00"),
+        ("2026-10-25 01:30:00", "2026-10-25 01:30:00"),
+    ]
 
 
 def test_readiness_flags(spark):

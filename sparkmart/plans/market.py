@@ -199,12 +199,22 @@ def market_datamart_from_sql_file(
 # ---------------------------------------------------------------- jobs
 
 def load_mart_inputs(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[str, str]:
-    """Load the SES totals and retail POIs into the warehouse straight from the sources."""
-    ses = ses_by_district(demografi_extract(read_source(spark, source_dir, "demografi")))
-    pois = retail_pois(data_services_extract(read_source(spark, source_dir, "data_services")))
-    ses_table = replace_table(ses, f"{MARKET_NAMESPACE}.demografi", root)
-    poi_table = replace_table(pois, f"{MARKET_NAMESPACE}.data_services", root)
-    return ses_table, poi_table
+    """Load the SES totals and retail POIs into the warehouse straight from the sources.
+
+    The two loads are independent and run side by side.
+    """
+    ensure_namespace(spark, MARKET_NAMESPACE)
+    frames = {
+        "demografi": lambda: ses_by_district(demografi_extract(read_source(spark, source_dir, "demografi"))),
+        "data_services": lambda: retail_pois(data_services_extract(read_source(spark, source_dir, "data_services"))),
+    }
+    outcomes = run_chains(
+        list(frames), lambda t: replace_table(frames[t](), f"{MARKET_NAMESPACE}.{t}", root), parallel=2
+    )
+    for _, _, error in outcomes:
+        if error is not None:
+            raise error
+    return outcomes[0][1], outcomes[1][1]
 
 
 def rebuild_datamart(spark: SparkSession, corrected: bool = False, root: str | None = None) -> DataFrame:

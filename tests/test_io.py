@@ -84,3 +84,12 @@ def test_staged_tables_resolve_case_insensitively(spark, sf_dir):
     ses = read_source(spark, sf_dir, "demografi").selectExpr("lls2020_kec AS Kecamatan")
     out = sql_inline(spark, "SELECT kecamatan FROM staged_ses", {"staged_ses": ses})
     assert out.count() == ses.count()
+
+
+def test_sql_against_a_warehouse_table(spark, small_dir):
+    from sparkmart.plans.bronze import BronzeSource, bronze_ingest
+    from sparkmart.sources.sql import sql_text_or_file
+
+    written = bronze_ingest(spark, "district", BronzeSource(source_dir=small_dir), show_schema=False)
+    out = sql_text_or_file(spark, "SELECT * FROM bronze.district")
+    assert out.count() == written.count() and "geometry" not in out.columns

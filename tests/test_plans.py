@@ -53,3 +53,31 @@ def test_no_python_evaluation(spark, sf_dir, fn):
     text = plan_text(fn(spark, sf_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def _partial_before_exchange(text: str, fn_name: str) -> bool:
+    """True when a partial aggregate of ``fn_name`` sits below (after, in the text) a shuffle."""
+    exchange = text.find("Exchange hashpartitioning")
+    return exchange >= 0 and f"partial_{fn_name}" in text[exchange:]
+
+
+def test_poi_counts_combine_before_the_shuffle(spark, sf_dir):
+    from sparkmart.plans.market import data_services_extract, market_datamart, retail_pois
+    from sparkmart.sources.tables import read_source
+
+    ses = market.run_ses_by_district(spark, sf_dir)
+    pois = retail_pois(data_services_extract(read_source(spark, sf_dir, "data_services")))
+    text = plan_text(market_datamart(ses, pois))
+    assert _partial_before_exchange(text, "count")
+    assert _partial_before_exchange(text, "sum")
+
+
+def test_interval_totals_combine_before_the_shuffle(spark, sf_dir):
+    text = plan_text(intervals.run_interval_totals_minutely(spark, sf_dir))
+    assert _partial_before_exchange(text, "count")
+
+
+def test_copies_are_reduced_before_the_shuffle(spark, sf_dir):
+    text = plan_text(cleaning.run_clean_accidents_corrected(spark, sf_dir))
+    exchange = text.find("Exchange hashpartitioning")
+    assert exchange >= 0 and "HashAggregate" in text[exchange:], "duplicates must be combined map-side"

@@ -177,3 +177,18 @@ def test_cleaning_chain_fails_before_writing(spark, scratch_dir):
     with pytest.raises(ValueError):
         cleaning_chain(spark, source, "australian_property", AT, staging, root=scratch_dir)
     assert not os.path.exists(staging)
+
+
+def test_cleaning_etl_passes_unknown_tables_with_a_stamp(spark, small_dir, scratch_dir):
+    from sparkmart.plans.cleaning import australian_cleaning_etl
+    from sparkmart.sources.catalog import catalog_table_scan
+    from sparkmart.sources.tables import read_source
+
+    report = australian_cleaning_etl(
+        spark, small_dir, ["australian_population", "district"], at=AT, root=scratch_dir
+    ).collect()
+    source = read_source(spark, small_dir, "district")
+    assert {r["table_name"]: r["total_rows"] for r in report}["district"] == source.count()
+    loaded = catalog_table_scan(spark, "final_etl_airflow.district")
+    assert loaded.columns == source.columns + ["extracted_at"]
+    assert {r[0] for r in loaded.select("extracted_at").distinct().collect()} == {"2026-01-02 03:04:05"}

@@ -57,3 +57,14 @@ def test_bronze_manifest_isolates_failures(spark, small_dir):
     rows = {r["table_name"]: (r["total_rows"], r["status"]) for r in report.collect()}
     assert rows["missing_table"] == (None, "failed")
     assert rows["district"][1] == "loaded" and rows["district"][0] > 0
+
+
+def test_job_command_line(spark, small_dir, scratch_dir, capsys):
+    from sparkmart.__main__ import JOBS, main
+
+    main(["list"])
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(JOBS) and "market_datamart" in listed
+    out = f"{scratch_dir}/pois"
+    main(["run", "retail_pois", "--source-dir", small_dir, "--output", out])
+    assert spark.read.parquet(out).count() == JOBS["retail_pois"](spark, small_dir).count()

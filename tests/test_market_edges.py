@@ -80,11 +80,18 @@ def test_sql_file_mart_equals_frame_mart(spark):
     assert from_file == [tuple(r) for r in market_datamart(ses, pois).collect()]
 
 
-def test_unknown_manifest_table_fails_and_keeps_mart(spark, small_dir, scratch_dir):
+def test_unknown_manifest_table_fails_and_keeps_mart(spark, small_dir, sf_dir, scratch_dir):
+    market_potential_etl(spark, sf_dir, staging=scratch_dir)
+    before = sorted((tuple(r) for r in spark.table("gold.final_project_result").collect()), key=repr)
     with pytest.raises(ChainFailure) as err:
-        market_potential_etl(spark, small_dir, ["favorite_place", "no_such_table"], staging=scratch_dir)
-    assert err.value.report[0][0] == "favorite_place" and err.value.report[0][1] is not None
-    assert err.value.report[1] == ("no_such_table", None)
+        market_potential_etl(
+            spark, small_dir, ["favorite_place", "demografi", "data_services", "no_such_table"], staging=scratch_dir
+        )
+    assert [t for t, _ in err.value.report] == ["favorite_place", "demografi", "data_services", "no_such_table"]
+    assert all(n is not None for _, n in err.value.report[:3])
+    assert err.value.report[3] == ("no_such_table", None)
+    after = sorted((tuple(r) for r in spark.table("gold.final_project_result").collect()), key=repr)
+    assert after == before
 
 
 def test_market_etl_rerun_is_stable(spark, small_dir, scratch_dir):

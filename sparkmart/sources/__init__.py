@@ -4,6 +4,7 @@ from .catalog import (
     catalog_table_scan,
     ensure_namespace,
     inspect_table,
+    preview,
     qualified,
     quote_name,
     replace_table,
@@ -27,6 +28,7 @@ __all__ = [
     "jdbc_table_scan",
     "parquet_scan",
     "parquet_sink",
+    "preview",
     "qualified",
     "quote_name",
     "read_source",

@@ -58,13 +58,21 @@ def csv_sink(df: DataFrame, path: str) -> str:
     return path
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_schema: bool = False,
+) -> DataFrame:
     """Read a CSV folder written by :func:`csv_sink`.
 
-    With a schema the values come back with their types; without one every column is
-    read as text (no inference pass over the data).
+    With a schema the values come back with their types. Without one, every column is
+    text, or, with ``infer_schema``, typed by an extra pass over the data (as a
+    pandas CSV reader would guess them); prefer a schema on large inputs.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(path)

@@ -93,3 +93,11 @@ def test_sql_against_a_warehouse_table(spark, small_dir):
     written = bronze_ingest(spark, "district", BronzeSource(source_dir=small_dir), show_schema=False)
     out = sql_text_or_file(spark, "SELECT * FROM bronze.district")
     assert out.count() == written.count() and "geometry" not in out.columns
+
+
+def test_csv_scan_can_infer_types(spark, scratch_dir):
+    df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "b")], "i bigint, d double, s string")
+    path = csv_sink(df, f"{scratch_dir}/typed")
+    inferred = csv_scan(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes) == {"i": "int", "d": "double", "s": "string"}
+    assert dict(csv_scan(spark, path).dtypes) == {"i": "string", "d": "string", "s": "string"}

@@ -195,6 +195,10 @@ def backfill_partitions(
     # One writer per date: without clustering, every task would write a file into
     # every date it holds, multiplying small files by the task count.
     totals = daily_task_totals(task_instances, dates).repartition("interval_date")
+    if dates is not None:
+        # The totals (one row per date and workflow) are read twice below: kept in
+        # memory so the log is scanned once.
+        totals = totals.cache()
     ensure_namespace(spark, table.split(".")[0])
     if not spark.catalog.tableExists(table):
         (
@@ -214,6 +218,7 @@ def backfill_partitions(
         if empty:
             specs = ", ".join(f"PARTITION (interval_date = DATE'{d.isoformat()}')" for d in empty)
             spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS {specs}")
+        totals.unpersist()
     spark.catalog.refreshTable(table)
     stored = catalog_table_scan(spark, table)
     return stored.select("interval_date", "dag_id", "attempts", "failed", "total_duration")

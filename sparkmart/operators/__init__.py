@@ -13,6 +13,7 @@ from .columns import (
     normalize_column_names,
     null_missing_tokens,
     rename_columns,
+    replace_sentinel,
     require_columns,
     select_rename,
 )
@@ -62,6 +63,7 @@ __all__ = [
     "normalize_column_names",
     "null_missing_tokens",
     "rename_columns",
+    "replace_sentinel",
     "require_columns",
     "row_count",
     "select_rename",

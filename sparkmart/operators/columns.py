@@ -111,6 +111,24 @@ def null_missing_tokens(
     return df.select(*out)
 
 
+def replace_sentinel(df: DataFrame, token: str, replacement: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace cells that are exactly ``token`` by ``replacement`` in text columns.
+
+    All string columns by default, or the listed ones; other columns and other text
+    are kept. One projection over the whole frame.
+    """
+    targets = set(columns) if columns is not None else {
+        f.name for f in df.schema.fields if isinstance(f.dataType, StringType)
+    }
+    out = []
+    for name in df.columns:
+        c = col(name)
+        if name in targets:
+            c = F.when(c == F.lit(token), F.lit(replacement)).otherwise(c).alias(name)
+        out.append(c)
+    return df.select(*out)
+
+
 @dataclass(frozen=True)
 class NameRule:
     """Type columns whose name contains ``marker`` with ``convert``."""

@@ -23,13 +23,11 @@ import datetime as dt
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from ..functions.text import (
     digits_to_long_or_zero,
     lower_text,
     parse_timestamp_ntz,
-    replace_exact,
     strip_thousands,
     to_double_or_zero,
     to_long_or_zero,
@@ -41,6 +39,7 @@ from ..operators.columns import (
     col,
     drop_columns_strict,
     normalize_column_names,
+    replace_sentinel,
     require_columns,
 )
 from ..operators.relational import dedupe_rows, drop_incomplete_rows, drop_last_rows
@@ -163,13 +162,7 @@ def clean_population(df: DataFrame, at: dt.datetime | None = None, corrected: bo
     """
     require_columns(df, [POPULATION_ORDER])
     body = drop_last_rows(df, POPULATION_ORDER, POPULATION_FOOTNOTE_ROWS)
-    text_cols = {f.name for f in body.schema.fields if isinstance(f.dataType, StringType)}
-    dashed = body.select(
-        *[
-            replace_exact(col(c), POPULATION_NONE, "0").alias(c) if c in text_cols else col(c)
-            for c in body.columns
-        ]
-    )
+    dashed = replace_sentinel(body, POPULATION_NONE, "0")
     if corrected:
         rules = [NameRule(COUNT_MARKER, _count)] + [NameRule(m, _measure) for m in MEASURE_MARKERS]
         typed = cast_by_name(dashed, rules, keep=(POPULATION_ORDER,) + TEXT_COLUMNS)

@@ -12,6 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ByteType,
+    DateType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructType,
+    TimestampType,
+)
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,24 @@ class JdbcConnection:
         return opts
 
 
+def pick_partition_column(schema: StructType) -> str | None:
+    """A column to split a JDBC read on: the first integral column, else the first
+    date or timestamp column; ``None`` when the table has neither."""
+    for wanted in ((ByteType, ShortType, IntegerType, LongType), (DateType, TimestampType)):
+        for f in schema.fields:
+            if isinstance(f.dataType, wanted):
+                return f.name
+    return None
+
+
+def remote_schema(spark: SparkSession, conn: JdbcConnection, table: str) -> StructType:
+    """The table's schema, asked from the database without reading rows."""
+    return (
+        spark.read.format("jdbc").options(**conn.options())
+        .option("query", f"SELECT * FROM {table} WHERE 1 = 0").load().schema
+    )
+
+
 def partition_bounds(
     spark: SparkSession, conn: JdbcConnection, table: str, column: str
 ) -> tuple[object, object]:

@@ -68,3 +68,24 @@ def test_job_command_line(spark, small_dir, scratch_dir, capsys):
     out = f"{scratch_dir}/pois"
     main(["run", "retail_pois", "--source-dir", small_dir, "--output", out])
     assert spark.read.parquet(out).count() == JOBS["retail_pois"](spark, small_dir).count()
+
+
+def test_jdbc_partition_column_choice():
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+    from sparkmart.sources.jdbc import pick_partition_column
+
+    def schema(*fields):
+        return StructType([StructField(n, t) for n, t in fields])
+
+    assert pick_partition_column(schema(("name", StringType()), ("id", LongType()), ("d", DateType()))) == "id"
+    assert pick_partition_column(schema(("name", StringType()), ("d", DateType()))) == "d"
+    assert pick_partition_column(schema(("name", StringType()))) is None
+
+
+def test_replace_sentinel_only_touches_exact_text(spark):
+    from sparkmart.operators.columns import replace_sentinel
+
+    df = spark.createDataFrame([("-", " -", 1), (None, "a-b", 2)], "a string, b string, n int")
+    out = [tuple(r) for r in replace_sentinel(df, "-", "0").collect()]
+    assert out == [("0", " -", 1), (None, "a-b", 2)]

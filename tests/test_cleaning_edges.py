@@ -192,3 +192,17 @@ def test_cleaning_etl_passes_unknown_tables_with_a_stamp(spark, small_dir, scrat
     loaded = catalog_table_scan(spark, "final_etl_airflow.district")
     assert loaded.columns == source.columns + ["extracted_at"]
     assert {r[0] for r in loaded.select("extracted_at").distinct().collect()} == {"2026-01-02 03:04:05"}
+
+
+def test_cleaning_etl_rerun_is_identical(spark, small_dir, scratch_dir):
+    from sparkmart.plans.cleaning import CLEANING_MANIFEST, australian_cleaning_etl
+    from sparkmart.sources.catalog import catalog_table_scan
+
+    def snapshot():
+        return {t: sorted((tuple(r) for r in catalog_table_scan(spark, f"final_etl_airflow.{t}").collect()), key=repr)
+                for t in CLEANING_MANIFEST}
+
+    first_report = australian_cleaning_etl(spark, small_dir, at=AT, root=scratch_dir).collect()
+    first = snapshot()
+    second_report = australian_cleaning_etl(spark, small_dir, at=AT, root=scratch_dir).collect()
+    assert first_report == second_report and snapshot() == first

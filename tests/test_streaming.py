@@ -101,3 +101,30 @@ def test_live_deadlines_converge_to_batch_after_restart(spark, sf_dir, scratch_d
     stream_deadline_status(spark, source, sink).awaitTermination()
     live = current_deadline_labels(spark.read.parquet(sink))
     assert rows(live) == rows(deadline_status(read_source(spark, sf_dir, "dag_runs")))
+
+
+def _attempt_file(path, ends):
+    import pyarrow as pa
+
+    table = pa.table({
+        "end_date": pa.array(ends, pa.timestamp("us", tz="UTC")),
+        "duration": pa.array([float(i + 1) for i in range(len(ends))], pa.float64()),
+    })
+    pq.write_table(table, path)
+
+
+def test_interval_stream_drops_late_rows_without_revising(spark, scratch_dir):
+    def at(h, m, s=0):
+        return dt.datetime(2026, 1, 1, h, m, s, tzinfo=dt.timezone.utc)
+
+    source = f"{scratch_dir}/attempts"
+    os.makedirs(source)
+    _attempt_file(f"{source}/task_instances_1.parquet", [at(10, 0, 10), at(10, 0, 50), at(10, 1, 40), at(10, 3)])
+    sink = f"{scratch_dir}/windows"
+    stream_interval_totals(spark, source, sink).awaitTermination()
+    # The second file holds a row for a window already emitted, behind the watermark.
+    _attempt_file(f"{source}/task_instances_2.parquet", [at(10, 0, 30), at(10, 5)])
+    stream_interval_totals(spark, source, sink).awaitTermination()
+    got = sorted((r["window_start"].astimezone(dt.timezone.utc), r["attempts"], r["total_duration"])
+                 for r in spark.read.parquet(sink).collect())
+    assert got == [(at(10, 0), 2, 3.0), (at(10, 1), 1, 3.0), (at(10, 3), 1, 4.0)]

@@ -206,6 +206,30 @@ def deadline_status(dag_runs: DataFrame, limits: Sequence[int] = DEADLINE_LIMITS
     return label_deadlines(joined, limits)
 
 
+# ---------------------------------------------------------------- task attempts
+
+TASK_INSTANCE_KEY = ("dag_id", "task_id", "run_id", "map_index")
+
+
+def task_attempt_summary(task_instances: DataFrame) -> DataFrame:
+    """One row per task instance (workflow, task, run, map index) over all its attempts.
+
+    attempts counts the attempt rows, retried says whether there was more than one,
+    final_state is the state of the attempt with the highest try_number (the highest
+    attempt_id among equal tries), and total_duration sums the durations (NULL if
+    none is known). An aggregate with map-side combine: a task instance with very many
+    attempt rows is reduced inside each map task.
+    """
+    last = F.struct(col("try_number"), col("attempt_id"))
+    return task_instances.groupBy(*[col(k).alias(k) for k in TASK_INSTANCE_KEY]).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        (F.count(F.lit(1)) > F.lit(1)).alias("retried"),
+        F.max_by(col("state"), last).alias("final_state"),
+        F.max(col("try_number")).alias("last_try"),
+        F.sum(col("duration").cast("double")).alias("total_duration"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_latest_run_per_dag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,5 +266,9 @@ def run_upstream_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     return upstream_readiness(read_source(spark, source_dir, "dag_runs"))
 
 
+def run_task_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return task_attempt_summary(read_source(spark, source_dir, "task_instances"))
+
+
 def run_deadline_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return deadline_status(read_source(spark, source_dir, "dag_runs"))

@@ -131,3 +131,18 @@ FROM mon
 LEFT JOIN fin ON fin.dag_id = mon.up AND fin.execution_date = mon.execution_date
 CROSS JOIN lim
 """
+
+TASK_ATTEMPT_SUMMARY_SQL = """
+SELECT dag_id, task_id, run_id, map_index, attempts, attempts > 1 AS retried,
+       state AS final_state, last_try, total_duration
+FROM (
+    SELECT *,
+           row_number() OVER w_last AS rn,
+           CAST(count(*) OVER w AS BIGINT) AS attempts,
+           max(try_number) OVER w AS last_try,
+           sum(duration) OVER w AS total_duration
+    FROM task_instances
+    WINDOW w AS (PARTITION BY dag_id, task_id, run_id, map_index),
+           w_last AS (PARTITION BY dag_id, task_id, run_id, map_index ORDER BY try_number DESC, attempt_id DESC)
+) WHERE rn = 1
+"""

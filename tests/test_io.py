@@ -101,3 +101,15 @@ def test_csv_scan_can_infer_types(spark, scratch_dir):
     inferred = csv_scan(spark, path, infer_schema=True)
     assert dict(inferred.dtypes) == {"i": "int", "d": "double", "s": "string"}
     assert dict(csv_scan(spark, path).dtypes) == {"i": "string", "d": "string", "s": "string"}
+
+
+def test_parquet_stage_round_trip(spark, scratch_dir):
+    from sparkmart.sources.files import parquet_scan, parquet_sink
+
+    df = spark.createDataFrame(AWKWARD, SCHEMA)
+    path = f"{scratch_dir}/stage.parquet"
+    parquet_sink(df.limit(3), path)
+    parquet_sink(df, path)
+    back = parquet_scan(spark, path)
+    assert back.schema == df.schema
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())

@@ -60,6 +60,7 @@ UNORDERED = [
     ("stream_run_alerts", streams.run_stream_run_alerts, runlog_sql.RUN_ALERTS_SQL),
     ("district_poi_density", density.run_district_poi_density, density.DISTRICT_POI_DENSITY_SQL),
     ("latest_poi_versions", market.run_latest_poi_versions, market_sql.LATEST_POI_VERSIONS_SQL),
+    ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),
 ]
 
 # Queries whose row order is part of the result.

@@ -81,3 +81,9 @@ def test_copies_are_reduced_before_the_shuffle(spark, sf_dir):
     text = plan_text(cleaning.run_clean_accidents_corrected(spark, sf_dir))
     exchange = text.find("Exchange hashpartitioning")
     assert exchange >= 0 and "HashAggregate" in text[exchange:], "duplicates must be combined map-side"
+
+
+def test_attempt_summary_combines_before_the_shuffle(spark, sf_dir):
+    text = plan_text(runlog.run_task_attempt_summary(spark, sf_dir))
+    assert _partial_before_exchange(text, "count")
+    assert _partial_before_exchange(text, "max_by")

@@ -157,9 +157,12 @@ class DailyInZone(Schedule):
         return F.to_utc_timestamp(local, self.zone)
 
 
-def schedule_for_prefix(dag_id: Column, rules: list[tuple[str, Schedule]], fn: str, arg: Column) -> Column:
+def schedule_for_prefix(dag_id: Column, rules, fn: str, arg: Column) -> Column:
     """Apply ``fn`` ('floor_index', 'tick_time' or 'ceil_index') of the schedule whose
-    prefix starts ``dag_id``; NULL when no rule matches."""
+    prefix starts ``dag_id``; NULL when no rule matches.
+
+    ``rules`` is a sequence of (dag_id prefix, schedule) pairs, tried in order.
+    """
     out = None
     for prefix, schedule in rules:
         expr = getattr(schedule, fn)(arg)

@@ -21,7 +21,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.schedule import MICROS_PER_DAY, DailyInZone, Every, Schedule, Weekly
+from ..functions.schedule import MICROS_PER_DAY, DailyInZone, Every, Schedule, Weekly, schedule_for_prefix
 from ..operators.columns import col
 from ..operators.relational import explode_range
 from ..sources.catalog import catalog_table_scan, ensure_namespace, qualified, table_location
@@ -75,15 +75,6 @@ def interval_totals(
 
 # ---------------------------------------------------------------- missing intervals
 
-def _family_expr(dag_id: Column, families: Sequence[tuple[str, Schedule]], fn: str, arg: Column) -> Column:
-    out = None
-    for prefix, schedule in families:
-        expr = getattr(schedule, fn)(arg)
-        cond = dag_id.startswith(prefix)
-        out = F.when(cond, expr) if out is None else out.when(cond, expr)
-    return out
-
-
 def _family_filter(dag_id: Column, families: Sequence[tuple[str, Schedule]]) -> Column:
     cond = None
     for prefix, _ in families:
@@ -114,8 +105,8 @@ def _dag_spans(dag_runs: DataFrame, families, as_of: Column) -> DataFrame:
     )
     return firsts.select(
         "dag_id",
-        _family_expr(F.col("dag_id"), families, "ceil_index", F.col("__first_run")).alias("__lo"),
-        (_family_expr(F.col("dag_id"), families, "floor_index", F.col("__as_of")) - F.lit(1)).alias("__hi"),
+        schedule_for_prefix(F.col("dag_id"), families, "ceil_index", F.col("__first_run")).alias("__lo"),
+        (schedule_for_prefix(F.col("dag_id"), families, "floor_index", F.col("__as_of")) - F.lit(1)).alias("__hi"),
     )
 
 
@@ -139,8 +130,8 @@ def missing_intervals(
     ticks = explode_range(spans, F.col("__lo"), F.col("__hi"), "__k")
     calendar = ticks.select(
         "dag_id",
-        _family_expr(F.col("dag_id"), families, "tick_time", F.col("__k")).alias("interval_start"),
-        _family_expr(F.col("dag_id"), families, "tick_time", F.col("__k") + F.lit(1)).alias("interval_end"),
+        schedule_for_prefix(F.col("dag_id"), families, "tick_time", F.col("__k")).alias("interval_start"),
+        schedule_for_prefix(F.col("dag_id"), families, "tick_time", F.col("__k") + F.lit(1)).alias("interval_end"),
     )
     return _without_runs(calendar, dag_runs)
 
@@ -154,8 +145,8 @@ def latest_missing_interval(
     spans = _dag_spans(dag_runs, families, _as_of_column(dag_runs, as_of))
     latest = spans.where(F.col("__hi") >= F.col("__lo")).select(
         "dag_id",
-        _family_expr(F.col("dag_id"), families, "tick_time", F.col("__hi")).alias("interval_start"),
-        _family_expr(F.col("dag_id"), families, "tick_time", F.col("__hi") + F.lit(1)).alias("interval_end"),
+        schedule_for_prefix(F.col("dag_id"), families, "tick_time", F.col("__hi")).alias("interval_start"),
+        schedule_for_prefix(F.col("dag_id"), families, "tick_time", F.col("__hi") + F.lit(1)).alias("interval_end"),
     )
     return _without_runs(latest, dag_runs)
 

@@ -38,6 +38,7 @@ from ..operators.relational import (
     filter_present,
     filter_threshold,
     full_outer_merge,
+    group_count_non_null,
     group_sum,
     latest_per_key,
     sort_asc_nulls_last,
@@ -168,10 +169,8 @@ def market_datamart(ses: DataFrame, pois: DataFrame, corrected: bool = False) ->
         ses_side = ses.groupBy(col("Kecamatan").alias("kecamatan")).agg(
             F.sum(col("Total_SES_A")).alias("total_ses_a")
         )
-        poi_side = (
-            pois.groupBy(col("district").alias("raw_district"))
-            .agg(F.count(col("poi_name")).alias("total_poi"))
-            .select(F.upper(F.col("raw_district")).alias("poi_key"), F.col("total_poi"))
+        poi_side = group_count_non_null(
+            pois, "district", "poi_name", out="total_poi", key_out="poi_key", key_after=F.upper(F.col("__key"))
         )
     merged = full_outer_merge(
         ses_side, poi_side, "kecamatan", "poi_key", "kecamatan",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.schedule import MICROS_PER_DAY, DailyInZone, Every, Schedule, Weekly, schedule_for_prefix
 from ..operators.columns import col
 from ..operators.relational import explode_range
-from ..sources.catalog import catalog_table_scan, ensure_namespace, qualified, table_location
+from ..sources.catalog import catalog_table_scan, ensure_namespace, qualified, quote_name, table_location
 from ..sources.tables import read_source
 
 # Schedules of the workflows, as used by the interval reports.
@@ -192,9 +192,11 @@ def backfill_partitions(
         totals = totals.cache()
     ensure_namespace(spark, table.split(".")[0])
     if not spark.catalog.tableExists(table):
-        (
-            totals.limit(0).write.format("parquet").partitionBy("interval_date")
-            .option("path", table_location(spark, table, root)).saveAsTable(qualified(table))
+        columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in totals.schema.fields)
+        location = table_location(spark, table, root).replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {qualified(table)} ({columns}) USING parquet "
+            f"PARTITIONED BY (interval_date) LOCATION '{location}'"
         )
     # insertInto reads the overwrite mode from the session, so set it for this write only.
     previous = spark.conf.get(PARTITION_OVERWRITE_MODE)

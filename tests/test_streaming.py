@@ -128,3 +128,18 @@ def test_interval_stream_drops_late_rows_without_revising(spark, scratch_dir):
     got = sorted((r["window_start"].astimezone(dt.timezone.utc), r["attempts"], r["total_duration"])
                  for r in spark.read.parquet(sink).collect())
     assert got == [(at(10, 0), 2, 3.0), (at(10, 1), 1, 3.0), (at(10, 3), 1, 4.0)]
+
+
+def test_alerts_stream_into_a_warehouse_table(spark, sf_dir, scratch_dir):
+    from sparkmart.sources.catalog import catalog_table_scan
+
+    source = f"{scratch_dir}/source"
+    write_first, write_rest, _ = _split_files(sf_dir, "task_instances", source)
+    write_first()
+    table = "alerts.live_alerts_case"
+    stream_run_alerts(spark, source, table=table).awaitTermination()
+    write_rest()
+    stream_run_alerts(spark, source, table=table).awaitTermination()
+    stream_run_alerts(spark, source, table=table).awaitTermination()
+    batch = run_alerts(read_source(spark, sf_dir, "task_instances"))
+    assert rows(catalog_table_scan(spark, table)) == rows(batch)

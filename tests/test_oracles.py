@@ -83,6 +83,11 @@ def test_matches_oracle_in_order(spark, sf_dir, name, fn, sql):
     assert_same_sequence(spark_rows(fn(spark, sf_dir)), duck(sf_dir, sql))
 
 
+@pytest.mark.parametrize("name,fn,sql", UNORDERED, ids=[c[0] for c in UNORDERED])
+def test_odd_tables(spark, odd_dir, name, fn, sql):
+    assert_same_multiset(spark_rows(fn(spark, odd_dir)), duck(odd_dir, sql))
+
+
 @pytest.mark.parametrize("name,fn,sql", ORDERED, ids=[c[0] for c in ORDERED])
 def test_odd_tables_in_order(spark, odd_dir, name, fn, sql):
     assert_same_sequence(spark_rows(fn(spark, odd_dir)), duck(odd_dir, sql))

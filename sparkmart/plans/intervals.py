@@ -111,8 +111,12 @@ def _dag_spans(dag_runs: DataFrame, families, as_of: Column) -> DataFrame:
 
 
 def _without_runs(calendar: DataFrame, dag_runs: DataFrame) -> DataFrame:
-    """Calendar rows (dag_id, interval_start, interval_end) with no run at that tick."""
-    runs = dag_runs.select(col("dag_id").alias("__d"), col("execution_date").alias("__t"))
+    """Calendar rows (dag_id, interval_start, interval_end) with no run at that tick.
+
+    The runs are reduced to distinct (workflow, logical date) keys first, combined
+    map-side, so a run recorded many times cannot pile into one task of the join.
+    """
+    runs = dag_runs.select(col("dag_id").alias("__d"), col("execution_date").alias("__t")).distinct()
     return calendar.join(
         runs,
         (F.col("dag_id") == F.col("__d")) & (F.col("interval_start") == F.col("__t")),

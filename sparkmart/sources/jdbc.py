@@ -23,6 +23,11 @@ from pyspark.sql.types import (
 )
 
 
+# Default cap on concurrent reading connections: the database, not the cluster, is the
+# limit, so a large cluster must not open one connection per core.
+MAX_DEFAULT_READERS = 32
+
+
 @dataclass(frozen=True)
 class JdbcConnection:
     """Where and how to connect; credentials come from the caller, never from code."""
@@ -90,7 +95,8 @@ def jdbc_table_scan(
     """Read a whole table; with a partition column, in ``num_partitions`` parallel ranges.
 
     Bounds only shape the ranges (rows outside them are still read); when not given
-    they are asked from the database.
+    they are asked from the database. Without ``num_partitions`` the read uses the
+    cluster's parallelism, at most ``MAX_DEFAULT_READERS`` connections.
     """
     reader = (
         spark.read.format("jdbc")
@@ -102,7 +108,7 @@ def jdbc_table_scan(
         if lower_bound is None or upper_bound is None:
             lower_bound, upper_bound = partition_bounds(spark, conn, table, partition_column)
         if lower_bound is not None and upper_bound is not None:
-            parts = num_partitions or spark.sparkContext.defaultParallelism
+            parts = num_partitions or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_READERS)
             reader = (
                 reader.option("partitionColumn", partition_column)
                 .option("lowerBound", str(lower_bound))

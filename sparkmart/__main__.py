@@ -1,8 +1,8 @@
 """Command line: run one job over a source folder.
 
-    spark-submit -m sparkmart list
-    spark-submit -m sparkmart run market_potential_etl --source-dir /data/sources
-    spark-submit -m sparkmart run retail_pois --source-dir /data/sources --output /data/out/retail_pois
+    python -m sparkmart list
+    python -m sparkmart run market_potential_etl --source-dir /data/sources
+    python -m sparkmart run retail_pois --source-dir /data/sources --output /data/out/retail_pois
 
 A job's result is shown (``--show`` rows) or written as Parquet to ``--output``.
 """

@@ -4,8 +4,8 @@ The source is a JDBC table (read in parallel ranges of a partition column) or a
 Parquet source folder; the target is a JDBC database (with a capped writer count and
 batch size) or the warehouse catalog. Run one table from the command line::
 
-    spark-submit -m sparkmart.plans.bronze --table district --source-dir /data/sources
-    spark-submit -m sparkmart.plans.bronze --table district \
+    python -m sparkmart.plans.bronze --table district --source-dir /data/sources
+    python -m sparkmart.plans.bronze --table district \
         --source-url jdbc:postgresql://db/src --source-user u --source-password p \
         --target-url jdbc:redshift://wh/dw --target-user u --target-password p \
         --partition-column district_id --writers 4 --batch-size 25

@@ -16,14 +16,17 @@ def json_decode(c: Column | str, schema: StructType) -> Column:
     """Decode JSON object text into a struct of ``schema``'s fields.
 
     Keys match exactly (case counts) and absent keys or JSON nulls give NULL fields.
-    Text that is NULL, empty, malformed or not a JSON object gives NULL in every
-    field: a malformed object is never partly decoded. String fields take the text of
-    any JSON value.
+    Text that is NULL, empty, malformed, not a JSON object or followed by other text
+    gives NULL in every field: a malformed object is never partly decoded. String
+    fields take the text of any JSON value.
     """
     col = F.col(c) if isinstance(c, str) else c
     with_corrupt = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
     parsed = F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    # The reader stops at the end of the first value, so text after the object would
+    # pass unnoticed; an object's text must also end with its closing brace.
+    framed = col.rlike(r"(?s)^\s*\{.*\}\s*$")
+    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull() & framed
     return F.struct(
         *[F.when(valid, parsed[f.name]).alias(f.name) for f in schema.fields]
     )

@@ -46,6 +46,8 @@ def test_conf_decode_odd_values(spark):
         "",
         None,
         "{}",
+        '{"nama": "x"} trailing',
+        '  {"nama": "spaced"}  ',
     ]
     df = spark.createDataFrame([run(i, "d", "success", ts(2026, 1, 1), conf=c) for i, c in enumerate(confs)], RUNS)
     got = {r["id"]: (r["nama"], r["divisi"], r["datetime"]) for r in conf_json_decode(df).collect()}
@@ -53,7 +55,8 @@ def test_conf_decode_odd_values(spark):
     assert got[1] == ("ops", "BI", None)
     assert got[2] == (None, None, None)
     assert got[3] == ("café", None, None)
-    assert got[4] == got[5] == got[6] == got[7] == (None, None, None)
+    assert got[4] == got[5] == got[6] == got[7] == got[8] == (None, None, None)
+    assert got[9] == ("spaced", None, None)
 
 
 def test_conf_encode_keeps_nulls_and_order(spark):

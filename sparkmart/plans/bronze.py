@@ -23,14 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.columns import audit_stamp, drop_columns_if_present
 from ..session import resolve_at
 from ..sources.catalog import catalog_table_scan, replace_table
-from ..sources.jdbc import (
-    JdbcConnection,
-    jdbc_sink,
-    jdbc_table_scan,
-    pick_partition_column,
-    remote_schema,
-)
-from ..sources.tables import read_source
+from ..sources.jdbc import JdbcConnection, jdbc_sink, jdbc_table_scan
+from ..sources.tables import TableSource
 from .manifest import DEFAULT_PARALLEL_CHAINS, run_chains
 
 BRONZE_NAMESPACE = "bronze"
@@ -50,26 +44,8 @@ BRONZE_MANIFEST = (
 )
 
 
-@dataclass(frozen=True)
-class BronzeSource:
-    """Where a table comes from: a Parquet folder or a JDBC connection.
-
-    A JDBC table is read in parallel ranges of ``partition_column``; when none is
-    given, the first integral (else date or timestamp) column of the table is used.
-    """
-
-    source_dir: str | None = None
-    jdbc: JdbcConnection | None = None
-    partition_column: str | None = None
-    num_partitions: int | None = None
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if self.jdbc is not None:
-            column = self.partition_column or pick_partition_column(remote_schema(spark, self.jdbc, table))
-            return jdbc_table_scan(spark, self.jdbc, table, column, self.num_partitions)
-        if self.source_dir is None:
-            raise ValueError("a bronze source needs a source folder or a JDBC connection")
-        return read_source(spark, self.source_dir, table)
+# The source of a bronze copy: a Parquet folder or a JDBC connection.
+BronzeSource = TableSource
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,12 @@ from .catalog import (
 from .files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from .jdbc import JdbcConnection, jdbc_query_scan, jdbc_sink, jdbc_table_scan
 from .sql import sql_file, sql_inline, sql_text_or_file
-from .tables import read_source, source_path
+from .tables import Source, TableSource, read_source, source_path
 
 __all__ = [
     "JdbcConnection",
+    "Source",
+    "TableSource",
     "catalog_table_scan",
     "csv_scan",
     "csv_sink",

@@ -89,3 +89,15 @@ def test_replace_sentinel_only_touches_exact_text(spark):
     df = spark.createDataFrame([("-", " -", 1), (None, "a-b", 2)], "a string, b string, n int")
     out = [tuple(r) for r in replace_sentinel(df, "-", "0").collect()]
     assert out == [("0", " -", 1), (None, "a-b", 2)]
+
+
+def test_jobs_accept_a_table_source(spark, small_dir):
+    from sparkmart.plans import market
+    from sparkmart.sources.tables import TableSource
+
+    source = TableSource(source_dir=small_dir)
+    by_path = sorted((tuple(r) for r in market.run_retail_pois(spark, small_dir).collect()), key=repr)
+    by_source = sorted((tuple(r) for r in market.run_retail_pois(spark, source).collect()), key=repr)
+    assert by_source == by_path
+    with pytest.raises(ValueError):
+        TableSource().read(spark, "district")

@@ -143,3 +143,19 @@ def test_alerts_stream_into_a_warehouse_table(spark, sf_dir, scratch_dir):
     stream_run_alerts(spark, source, table=table).awaitTermination()
     batch = run_alerts(read_source(spark, sf_dir, "task_instances"))
     assert rows(catalog_table_scan(spark, table)) == rows(batch)
+
+
+def test_daily_stream_windows_follow_the_offset(spark, scratch_dir):
+    from sparkmart.streaming.jobs import append_to_parquet, interval_totals_stream, read_table_stream
+
+    def at(d, h, m=0):
+        return dt.datetime(2026, 1, d, h, m, tzinfo=dt.timezone.utc)
+
+    source = f"{scratch_dir}/attempts"
+    os.makedirs(source)
+    _attempt_file(f"{source}/task_instances_1.parquet", [at(1, 1), at(1, 3), at(2, 2, 29), at(2, 2, 30), at(5, 0)])
+    sink = f"{scratch_dir}/daily"
+    stream = interval_totals_stream(read_table_stream(spark, source, "task_instances"), "1 hour", "1 day", "150 minutes")
+    append_to_parquet(stream, sink).awaitTermination()
+    got = sorted((r["window_start"].astimezone(dt.timezone.utc), r["attempts"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(dt.datetime(2025, 12, 31, 2, 30, tzinfo=dt.timezone.utc), 1), (at(1, 2, 30), 2), (at(2, 2, 30), 1)]

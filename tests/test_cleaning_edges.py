@@ -112,9 +112,10 @@ def test_accident_names_are_normalised(spark):
 
 
 def _properties(spark, dates):
+    # Listings made up for the test.
     cols = ["listing_id", "price", "listing_agency", "RunDate"] + list(PROPERTY_DROPPED)
     schema = ", ".join(f"`{c}` {'bigint' if c == 'listing_id' else 'string'}" for c in cols)
-    rows = [(i, "$1,000", "Ray White  É", d) + ("x",) * len(PROPERTY_DROPPED) for i, d in enumerate(dates)]
+    rows = [(i, "$1,000", "Acme Homes  É", d) + ("x",) * len(PROPERTY_DROPPED) for i, d in enumerate(dates)]
     return spark.createDataFrame(rows, schema)
 
 
@@ -122,8 +123,8 @@ def test_properties_clean_and_check(spark):
     df = _properties(spark, ["2024-01-31", None])
     out = clean_properties(df, AT).collect()
     assert [tuple(r) for r in out] == [
-        (0, 1000, "ray white  é", dt.datetime(2024, 1, 31), "2026-01-02 03:04:05"),
-        (1, 1000, "ray white  é", None, "2026-01-02 03:04:05"),
+        (0, 1000, "acme homes  é", dt.datetime(2024, 1, 31), "2026-01-02 03:04:05"),
+        (1, 1000, "acme homes  é", None, "2026-01-02 03:04:05"),
     ]
     check_run_dates(df)
     with pytest.raises(ValueError):

@@ -51,6 +51,7 @@ def test_popular_categories_exact_keys(spark):
 
 
 def _mart_inputs(spark):
+    # District totals and POIs made up for the test.
     ses = spark.createDataFrame(
         [("JATIM", "SURABAYA", "GUBENG", 10), ("JATIM", "SIDOARJO", "GUBENG", 5), ("JATIM", "SURABAYA", "TANDES", 7)],
         "Provinsi string, `Kab/Kota` string, Kecamatan string, Total_SES_A bigint",

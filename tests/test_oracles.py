@@ -144,3 +144,14 @@ def test_cleaning_does_not_depend_on_session_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_multiset(actual, duck(sf_dir, cleaning_sql.CLEAN_PROPERTIES_SQL_TEMPLATE.format(at=AT_TEXT)))
+
+
+@pytest.mark.parametrize("name,table,fn,template", CLEANING, ids=[c[0] for c in CLEANING])
+def test_cleaning_without_ansi_mode(spark, odd_dir, name, table, fn, template):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        actual = spark_rows(fn(read_source(spark, odd_dir, table)))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert_same_multiset(actual, duck(odd_dir, template.format(at=AT_TEXT)))

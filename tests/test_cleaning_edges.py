@@ -65,13 +65,22 @@ def test_measure_parsing(spark):
     assert values(df.select(to_double_or_zero("s").alias("v"))) == [65.5, 1000.25, 0.0, 0.0, 0.0, 0.0, 2000.0, 0.0]
 
 
-def test_run_date_parse_is_strict(spark):
-    good = spark.createDataFrame([("2024-03-05",), (None,)], "d string")
-    got = good.select(parse_timestamp_ntz("d").alias("v")).collect()
-    assert got[0][0] == dt.datetime(2024, 3, 5) and got[1][0] is None
-    bad = spark.createDataFrame([("05/03/2024",)], "d string")
-    with pytest.raises(Exception):
-        bad.select(parse_timestamp_ntz("d")).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_run_date_parse_is_strict(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        good = spark.createDataFrame([("2024-03-05",), (None,)], "d string")
+        got = good.select(parse_timestamp_ntz("d").alias("v")).collect()
+        assert got[0][0] == dt.datetime(2024, 3, 5) and got[1][0] is None
+        bad = spark.createDataFrame([("05/03/2024",), ("2024-02-30",)], "d string")
+        for text in ("05/03/2024", "2024-02-30"):
+            with pytest.raises(Exception):
+                bad.where(bad.d == text).select(parse_timestamp_ntz("d")).collect()
+        lenient = [r[0] for r in bad.select(parse_timestamp_ntz("d", strict=False)).collect()]
+        assert lenient == [None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_drop_strict_and_lenient(spark):

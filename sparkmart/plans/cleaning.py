@@ -11,10 +11,10 @@ Each cleaner turns dirty text into typed columns with JVM-side expressions only:
 * population: the six footnote rows at the end dropped, ``'-'`` read as zero and
   every column typed by a marker in its name.
 
-The default forms reproduce the original job, including two defects: duplicate and
-incomplete accident rows are kept, and every population column without a count
-marker becomes a double, text labels included. ``corrected=True`` gives the intended
-behaviour. Every cleaner stamps the rows with the load time as UTC text.
+The default forms keep two known defects for compatibility with existing loads:
+duplicate and incomplete accident rows are kept, and every population column
+without a count marker becomes a double, text labels included. ``corrected=True``
+gives the intended behaviour. Every cleaner stamps the rows with the load time as UTC text.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def _measure(c):
 def clean_accidents(df: DataFrame, at: dt.datetime | None = None, corrected: bool = False) -> DataFrame:
     """Road-fatality rows with an integer ``speed_limit`` and a load stamp.
 
-    As written every row is kept; corrected, exact duplicates are reduced to one and
+    By default every row is kept; corrected, exact duplicates are reduced to one and
     rows with any NULL are removed before the speed is parsed.
     """
     kept = normalize_column_names(drop_columns_strict(df, ACCIDENT_DROPPED))
@@ -156,7 +156,7 @@ def check_run_dates(df: DataFrame) -> None:
 def clean_population(df: DataFrame, at: dt.datetime | None = None, corrected: bool = False) -> DataFrame:
     """The statistics sheet without its footnotes, with ``'-'`` read as zero and typed columns.
 
-    As written, count columns become bigint and every other column (codes and labels
+    By default count columns become bigint and every other column (codes and labels
     included) a double. Corrected, measures become doubles, codes and labels stay
     text and unmarked columns are left as they are.
     """

@@ -11,9 +11,9 @@ Three source tables feed the mart:
   the transform drops those without an address.
 
 The datamart puts, per district, the SES A total beside the number of retail POIs.
-As the original job does, it groups POIs by their raw district text and only then
-upper-cases the key, so case variants of one district give separate rows that each
-repeat the SES total; ``corrected=True`` upper-cases both keys before grouping.
+By default it groups POIs by their raw district text and only then upper-cases the
+key, so case variants of one district give separate rows that each repeat the SES
+total; ``corrected=True`` upper-cases both keys before grouping.
 
 Every extract filter is a plain predicate on the scan, so Parquet (or a JDBC source)
 receives it as a pushed filter. Aggregations run before the join, which therefore
@@ -154,7 +154,7 @@ def market_datamart(ses: DataFrame, pois: DataFrame, corrected: bool = False) ->
     """Per district: SES A total and retail POI count, ordered by district, NULL last.
 
     ``ses`` has columns Kecamatan and Total_SES_A; ``pois`` has district and poi_name.
-    As written, the SES side groups by the exact district and the POI side by the raw
+    By default the SES side groups by the exact district and the POI side by the raw
     district, keyed by its upper-cased text. Corrected, both group by the upper-cased
     key. The sides are joined full outer; missing totals are 0.
     """
@@ -187,7 +187,7 @@ def market_datamart(ses: DataFrame, pois: DataFrame, corrected: bool = False) ->
 def market_datamart_from_sql_file(
     spark: SparkSession, ses: DataFrame, pois: DataFrame, path: str | Path = DATAMART_SQL_FILE
 ) -> DataFrame:
-    """The datamart as written, from the statement in a ``.sql`` file.
+    """The default datamart, from the statement in a ``.sql`` file.
 
     The staged tables are registered under the unqualified names the file uses:
     ``demografi`` for the SES totals and ``data_services`` for the retail POIs.
@@ -225,7 +225,7 @@ def rebuild_datamart(spark: SparkSession, corrected: bool = False, root: str | N
 
 
 def run_market_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the mart inputs from ``source_dir`` and rebuild the datamart as written."""
+    """Load the mart inputs from ``source_dir`` and rebuild the default datamart."""
     load_mart_inputs(spark, source_dir)
     return rebuild_datamart(spark)
 

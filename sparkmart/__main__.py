@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_run_as_long": runlog.run_latest_run_as_long,
     "run_alerts": runlog.run_run_alerts,
     "task_attempt_summary": runlog.run_task_attempt_summary,
+    "sensor_wait_seconds": runlog.run_sensor_wait_seconds,
     "conf_json_decode": runlog.run_conf_json_decode,
     "conf_json_encode": runlog.run_conf_json_encode,
     "stream_interval_totals": jobs.run_stream_interval_totals,

@@ -206,6 +206,33 @@ def deadline_status(dag_runs: DataFrame, limits: Sequence[int] = DEADLINE_LIMITS
     return label_deadlines(joined, limits)
 
 
+def sensor_wait_seconds(dag_runs: DataFrame) -> DataFrame:
+    """For each sensor run: seconds from its upstream's successful end to the sensor's start.
+
+    The upstream run is the one of the sensor's minute (its execution_date cut to the
+    whole minute); with several successes the earliest end counts. The wait is
+    negative when the sensor started first, and NULL when there is no successful
+    upstream run or either time is missing.
+    """
+    sensors = dag_runs.where(col("dag_id").startswith(SENSOR_PREFIX)).select(
+        col("dag_id"),
+        col("run_id"),
+        col("execution_date"),
+        col("start_date").alias("sensor_started"),
+        upstream_name(col("dag_id"), SENSOR_PREFIX, SENSOR_UPSTREAM_PREFIX).alias("upstream_dag_id"),
+        truncate_minute(col("execution_date")).alias("__m"),
+    )
+    finished = upstream_finish_times(dag_runs, SENSOR_UPSTREAM_PREFIX)
+    joined = sensors.join(
+        finished, (F.col("upstream_dag_id") == F.col("__u")) & (F.col("__m") == F.col("__t")), "left"
+    )
+    wait = (F.unix_micros(F.col("sensor_started")) - F.unix_micros(F.col("upstream_finished"))) / F.lit(1_000_000)
+    return joined.select(
+        "dag_id", "run_id", "execution_date", "upstream_dag_id", "upstream_finished", "sensor_started",
+        wait.alias("wait_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- task attempts
 
 TASK_INSTANCE_KEY = ("dag_id", "task_id", "run_id", "map_index")
@@ -266,6 +293,10 @@ def run_upstream_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     return upstream_readiness(read_source(spark, source_dir, "dag_runs"))
 
 
+def run_sensor_wait_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sensor_wait_seconds(read_source(spark, source_dir, "dag_runs"))
+
+
 def run_task_attempt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return task_attempt_summary(read_source(spark, source_dir, "task_instances"))
 

@@ -146,3 +146,20 @@ FROM (
            w_last AS (PARTITION BY dag_id, task_id, run_id, map_index ORDER BY try_number DESC, attempt_id DESC)
 ) WHERE rn = 1
 """
+
+SENSOR_WAIT_SECONDS_SQL = """
+WITH s AS (
+    SELECT dag_id, run_id, execution_date, start_date AS sensor_started,
+           'sensor_sleep_' || substr(dag_id, length('sensor_dag_') + 1) AS upstream_dag_id,
+           date_trunc('minute', execution_date) AS m
+    FROM dag_runs WHERE starts_with(dag_id, 'sensor_dag_')
+),
+fin AS (
+    SELECT dag_id, execution_date, min(end_date) AS upstream_finished
+    FROM dag_runs WHERE starts_with(dag_id, 'sensor_sleep_') AND state = 'success'
+    GROUP BY dag_id, execution_date
+)
+SELECT s.dag_id, s.run_id, s.execution_date, s.upstream_dag_id, fin.upstream_finished, s.sensor_started,
+       (epoch_us(s.sensor_started) - epoch_us(fin.upstream_finished)) / 1000000.0 AS wait_seconds
+FROM s LEFT JOIN fin ON fin.dag_id = s.upstream_dag_id AND fin.execution_date = s.m
+"""

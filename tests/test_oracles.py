@@ -61,6 +61,7 @@ UNORDERED = [
     ("district_poi_density", density.run_district_poi_density, density.DISTRICT_POI_DENSITY_SQL),
     ("latest_poi_versions", market.run_latest_poi_versions, market_sql.LATEST_POI_VERSIONS_SQL),
     ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),
+    ("sensor_wait_seconds", runlog.run_sensor_wait_seconds, runlog_sql.SENSOR_WAIT_SECONDS_SQL),
 ]
 
 # Queries whose row order is part of the result.

@@ -187,3 +187,23 @@ def test_backfill_table_is_partitioned(spark, scratch_dir):
     backfill_partitions(spark, df, "gold.backfill_layout", root=scratch_dir)
     parts = [r[0] for r in spark.sql("SHOW PARTITIONS gold.backfill_layout").collect()]
     assert parts == ["interval_date=2026-01-01"]
+
+
+def test_sensor_wait_seconds(spark):
+    from sparkmart.plans.runlog import sensor_wait_seconds
+
+    m = ts(2026, 1, 1, 10, 5)
+    df = spark.createDataFrame(
+        [
+            run(1, "sensor_dag_1", "success", m + dt.timedelta(seconds=10), start=m + dt.timedelta(seconds=40)),
+            run(2, "sensor_sleep_1", "success", m, end=m + dt.timedelta(seconds=30)),
+            run(3, "sensor_sleep_1", "success", m, end=m + dt.timedelta(seconds=35)),
+            run(4, "sensor_dag_2", "success", m, start=m),
+            run(5, "sensor_sleep_2", "success", m, end=m + dt.timedelta(seconds=5)),
+            run(6, "sensor_dag_3", "queued", m),
+            run(7, "sensor_sleep_3", "failed", m, end=m),
+        ],
+        RUNS,
+    )
+    got = {r["dag_id"]: r["wait_seconds"] for r in sensor_wait_seconds(df).collect()}
+    assert got == {"sensor_dag_1": 10.0, "sensor_dag_2": -5.0, "sensor_dag_3": None}

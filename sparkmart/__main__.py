@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "market_datamart_sql_file": market.run_market_datamart_sql_file,
     "market_potential_etl": market.run_market_potential_etl,
     "district_poi_density": density.run_district_poi_density,
+    "district_market_ranking": density.run_district_market_ranking,
     "clean_accidents": cleaning.run_clean_accidents,
     "clean_accidents_corrected": cleaning.run_clean_accidents_corrected,
     "clean_properties": cleaning.run_clean_properties,

@@ -14,12 +14,13 @@ each side and a district holding a large share of the POIs is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.columns import col
 from ..sources.tables import read_source
-from .market import data_services_extract, retail_pois
+from .market import data_services_extract, demografi_extract, market_datamart, retail_pois, ses_by_district
+from .market_sql import MARKET_DATAMART_CORRECTED_SQL
 
 # How the POI feeds abbreviate a regency in city names, and the full word.
 REGENCY_ABBREVIATION = "KAB."
@@ -60,12 +61,39 @@ def district_poi_density(district: DataFrame, pois: DataFrame) -> DataFrame:
     )
 
 
+RANKING_SIZE = 20
+
+
+def district_market_ranking(mart: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
+    """The ``k`` districts of a datamart with the most SES A population per retail POI.
+
+    Districts without a name or without POIs have no ratio and are not ranked; ties
+    are broken by district name. A bounded top-k: each task keeps at most ``k`` rows,
+    and the rank is numbered over those ``k`` rows only.
+    """
+    ratio = F.col("total_ses_a") / F.col("total_poi")
+    ranked = mart.where(F.col("kecamatan").isNotNull() & (F.col("total_poi") > F.lit(0))).select(
+        "kecamatan", "total_ses_a", "total_poi", ratio.alias("ses_a_per_poi")
+    )
+    top = ranked.orderBy(F.col("ses_a_per_poi").desc(), F.col("kecamatan").asc()).limit(k)
+    return top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("ses_a_per_poi").desc(), F.col("kecamatan").asc()))
+    ).select("rank", "kecamatan", "total_ses_a", "total_poi", "ses_a_per_poi")
+
+
+def run_district_market_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top districts of the corrected datamart, computed from the sources."""
+    ses = ses_by_district(demografi_extract(read_source(spark, source_dir, "demografi")))
+    pois = retail_pois(data_services_extract(read_source(spark, source_dir, "data_services")))
+    return district_market_ranking(market_datamart(ses, pois, corrected=True))
+
+
 def run_district_poi_density(spark: SparkSession, source_dir: str) -> DataFrame:
     pois = retail_pois(data_services_extract(read_source(spark, source_dir, "data_services")))
     return district_poi_density(read_source(spark, source_dir, "district"), pois)
 
 
-# Expected result as DuckDB SQL over the source tables, used by the tests.
+# Expected results as DuckDB SQL over the source tables, used by the tests.
 DISTRICT_POI_DENSITY_SQL = """
 WITH pois AS (
     SELECT upper(trim(district)) AS d,
@@ -93,3 +121,16 @@ LEFT JOIN counts
                      THEN 'KABUPATEN ' || ltrim(substr(upper(trim(k.city)), 5))
                      ELSE upper(trim(k.city)) END
 """
+
+DISTRICT_MARKET_RANKING_SQL = f"""
+WITH mart AS ({MARKET_DATAMART_CORRECTED_SQL}),
+ranked AS (
+    SELECT kecamatan, total_ses_a, total_poi, total_ses_a / total_poi AS ses_a_per_poi
+    FROM mart WHERE kecamatan IS NOT NULL AND total_poi > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY ses_a_per_poi DESC, kecamatan) AS INTEGER) AS rank,
+       kecamatan, total_ses_a, total_poi, ses_a_per_poi
+FROM ranked
+ORDER BY ses_a_per_poi DESC, kecamatan
+LIMIT {RANKING_SIZE}
+"""

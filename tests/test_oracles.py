@@ -71,6 +71,7 @@ ORDERED = [
     ("market_datamart", market.run_market_datamart, market_sql.MARKET_DATAMART_SQL),
     ("market_datamart_corrected", market.run_market_datamart_corrected, market_sql.MARKET_DATAMART_CORRECTED_SQL),
     ("market_datamart_sql_file", market.run_market_datamart_sql_file, market_sql.MARKET_DATAMART_SQL),
+    ("district_market_ranking", density.run_district_market_ranking, density.DISTRICT_MARKET_RANKING_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "data_services_extract": market.run_data_services_extract,
     "retail_pois": market.run_retail_pois,
     "latest_poi_versions": market.run_latest_poi_versions,
+    "favorite_place_latest": market.run_favorite_place_latest,
     "market_datamart": market.run_market_datamart,
     "market_datamart_corrected": market.run_market_datamart_corrected,
     "market_datamart_sql_file": market.run_market_datamart_sql_file,

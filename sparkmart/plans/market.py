@@ -378,3 +378,24 @@ def latest_poi_versions(data_services: DataFrame) -> DataFrame:
 
 def run_latest_poi_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_poi_versions(read_source(spark, source_dir, "data_services"))
+
+
+# Order of the row kept per place: latest scrape first, then the other columns.
+PLACE_VERSION_ORDER = (
+    "scraped_at", "search_string", "title", "categories_0", "categories_1", "total_popular_time",
+    "total_score", "reviews_count", "address", "neighborhood", "city", "location_lat", "location_lng",
+)
+
+
+def favorite_place_latest(favorite_place: DataFrame) -> DataFrame:
+    """One row per place_id: its latest scrape, all columns unchanged.
+
+    A place appears under several search strings and as exact copies; the latest
+    scrape wins, and the remaining columns decide between rows scraped at once.
+    """
+    order = [col(c).desc_nulls_last() for c in PLACE_VERSION_ORDER]
+    return latest_per_key(favorite_place, "place_id", order)
+
+
+def run_favorite_place_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return favorite_place_latest(read_source(spark, source_dir, "favorite_place"))

@@ -115,3 +115,18 @@ FROM (
     FROM data_services
 ) WHERE rn = 1
 """
+
+FAVORITE_PLACE_LATEST_SQL = """
+SELECT place_id, title, search_string, categories_0, categories_1, total_popular_time, total_score,
+       reviews_count, address, neighborhood, city, location_lat, location_lng, scraped_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY place_id
+        ORDER BY scraped_at DESC NULLS LAST, search_string DESC NULLS LAST, title DESC NULLS LAST,
+                 categories_0 DESC NULLS LAST, categories_1 DESC NULLS LAST,
+                 total_popular_time DESC NULLS LAST, total_score DESC NULLS LAST,
+                 reviews_count DESC NULLS LAST, address DESC NULLS LAST, neighborhood DESC NULLS LAST,
+                 city DESC NULLS LAST, location_lat DESC NULLS LAST, location_lng DESC NULLS LAST) AS rn
+    FROM favorite_place
+) WHERE rn = 1
+"""

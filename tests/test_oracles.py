@@ -62,6 +62,7 @@ UNORDERED = [
     ("latest_poi_versions", market.run_latest_poi_versions, market_sql.LATEST_POI_VERSIONS_SQL),
     ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),
     ("sensor_wait_seconds", runlog.run_sensor_wait_seconds, runlog_sql.SENSOR_WAIT_SECONDS_SQL),
+    ("favorite_place_latest", market.run_favorite_place_latest, market_sql.FAVORITE_PLACE_LATEST_SQL),
 ]
 
 # Queries whose row order is part of the result.

@@ -159,3 +159,23 @@ def test_daily_stream_windows_follow_the_offset(spark, scratch_dir):
     append_to_parquet(stream, sink).awaitTermination()
     got = sorted((r["window_start"].astimezone(dt.timezone.utc), r["attempts"]) for r in spark.read.parquet(sink).collect())
     assert got == [(dt.datetime(2025, 12, 31, 2, 30, tzinfo=dt.timezone.utc), 1), (at(1, 2, 30), 2), (at(2, 2, 30), 1)]
+
+
+def test_failed_batch_appends_nothing(spark, sf_dir, scratch_dir):
+    import pyarrow as pa
+    import pytest
+
+    source = f"{scratch_dir}/source"
+    write_first, _, half = _split_files(sf_dir, "australian_property", source)
+    write_first()
+    sink = f"{scratch_dir}/sink"
+    stream_catchup_ingest(spark, source, sink, AT).awaitTermination()
+    assert spark.read.parquet(sink).count() == half
+    # A newly arrived listing with a run date that does not parse, made up for the test.
+    table = pq.read_table(f"{sf_dir}/australian_property.parquet").slice(0, 3)
+    dates = pa.array(["2024-01-01", "01/02/2024", None], pa.string())
+    table = table.set_column(table.schema.get_field_index("RunDate"), "RunDate", dates)
+    pq.write_table(table, f"{source}/australian_property_bad.parquet")
+    with pytest.raises(Exception):
+        stream_catchup_ingest(spark, source, sink, AT).awaitTermination()
+    assert spark.read.parquet(sink).count() == half

@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "market_datamart": market.run_market_datamart,
     "market_datamart_corrected": market.run_market_datamart_corrected,
     "market_datamart_sql_file": market.run_market_datamart_sql_file,
+    "market_datamart_deduplicated": market.run_market_datamart_deduplicated,
     "market_potential_etl": market.run_market_potential_etl,
     "district_poi_density": density.run_district_poi_density,
     "district_market_ranking": density.run_district_market_ranking,

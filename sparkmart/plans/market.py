@@ -399,3 +399,15 @@ def favorite_place_latest(favorite_place: DataFrame) -> DataFrame:
 
 def run_favorite_place_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return favorite_place_latest(read_source(spark, source_dir, "favorite_place"))
+
+
+def run_market_datamart_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected datamart counted over the latest version of each POI.
+
+    The latest version is chosen over the whole feed first and the retail rules are
+    applied to it, so a POI whose latest version is no longer a sourced retail POI
+    with an address is not counted, and copies count once.
+    """
+    ses = ses_by_district(demografi_extract(read_source(spark, source_dir, "demografi")))
+    latest = latest_poi_versions(read_source(spark, source_dir, "data_services"))
+    return market_datamart(ses, retail_pois(data_services_extract(latest)), corrected=True)

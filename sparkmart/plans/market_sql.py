@@ -130,3 +130,12 @@ FROM (
     FROM favorite_place
 ) WHERE rn = 1
 """
+
+# The corrected mart with the retail POIs taken from the latest version of each POI:
+# the POI statement reads the latest versions in place of the raw feed.
+MARKET_DATAMART_DEDUPLICATED_SQL = (
+    MARKET_DATAMART_CORRECTED_SQL.replace(
+        RETAIL_POIS_SQL,
+        RETAIL_POIS_SQL.replace("FROM data_services", f"FROM ({LATEST_POI_VERSIONS_SQL}) latest"),
+    )
+)

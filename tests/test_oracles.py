@@ -73,6 +73,8 @@ ORDERED = [
     ("market_datamart_corrected", market.run_market_datamart_corrected, market_sql.MARKET_DATAMART_CORRECTED_SQL),
     ("market_datamart_sql_file", market.run_market_datamart_sql_file, market_sql.MARKET_DATAMART_SQL),
     ("district_market_ranking", density.run_district_market_ranking, density.DISTRICT_MARKET_RANKING_SQL),
+    ("market_datamart_deduplicated", market.run_market_datamart_deduplicated,
+     market_sql.MARKET_DATAMART_DEDUPLICATED_SQL),
 ]
 
 

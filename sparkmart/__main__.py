@@ -14,7 +14,7 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import adhoc, bronze, cleaning, density, district_copy, intervals, market, runlog
+from .plans import adhoc, bronze, cleaning, density, district_copy, intervals, market, profiles, runlog
 from .session import build_session
 from .sources.files import parquet_sink
 from .streaming import deadlines, jobs
@@ -41,6 +41,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_population": cleaning.run_clean_population,
     "clean_population_corrected": cleaning.run_clean_population_corrected,
     "australian_cleaning_etl": cleaning.run_australian_cleaning_etl,
+    "accident_speed_profile": profiles.run_accident_speed_profile,
+    "listing_price_by_suburb": profiles.run_listing_price_by_suburb,
     "district_copy_report": district_copy.run_district_copy_report,
     "bronze_ingest": bronze.run_bronze_ingest,
     "bronze_ingest_manifest": bronze.run_bronze_ingest_manifest,

@@ -3,6 +3,7 @@
 * ``market``        market-potential ETL, the district datamart and POI versions
 * ``density``       retail POI density per district
 * ``cleaning``      Australian cleaning ETL (accidents, properties, population)
+* ``profiles``      summaries of the cleaned accident and listing tables
 * ``district_copy`` district copy without geometry, with a row-count report
 * ``bronze``        stamped copies into the bronze layer, with a command line
 * ``adhoc``         SQL text over registered tables, schema inspection, CSV round trips

@@ -19,6 +19,7 @@ from sparkmart.plans import (
     intervals_sql,
     market,
     market_sql,
+    profiles,
     runlog,
     runlog_sql,
 )
@@ -63,6 +64,8 @@ UNORDERED = [
     ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),
     ("sensor_wait_seconds", runlog.run_sensor_wait_seconds, runlog_sql.SENSOR_WAIT_SECONDS_SQL),
     ("favorite_place_latest", market.run_favorite_place_latest, market_sql.FAVORITE_PLACE_LATEST_SQL),
+    ("accident_speed_profile", profiles.run_accident_speed_profile, profiles.ACCIDENT_SPEED_PROFILE_SQL),
+    ("listing_price_by_suburb", profiles.run_listing_price_by_suburb, profiles.LISTING_PRICE_BY_SUBURB_SQL),
 ]
 
 # Queries whose row order is part of the result.

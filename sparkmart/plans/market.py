@@ -380,6 +380,8 @@ def run_latest_poi_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_poi_versions(read_source(spark, source_dir, "data_services"))
 
 
+# ---------------------------------------------------------------- place versions
+
 # Order of the row kept per place: latest scrape first, then the other columns.
 PLACE_VERSION_ORDER = (
     "scraped_at", "search_string", "title", "categories_0", "categories_1", "total_popular_time",
@@ -401,6 +403,8 @@ def run_favorite_place_latest(spark: SparkSession, source_dir: str) -> DataFrame
     return favorite_place_latest(read_source(spark, source_dir, "favorite_place"))
 
 
+# ---------------------------------------------------------------- deduplicated mart
+
 def run_market_datamart_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrected datamart counted over the latest version of each POI.
 

@@ -25,7 +25,7 @@ from sparkmart.plans import (
 )
 from sparkmart.plans.cleaning import clean_accidents, clean_population, clean_properties
 from sparkmart.sources.tables import read_source
-from sparkmart.streaming import jobs as streams
+from sparkmart.streaming import deadlines, jobs as streams
 
 UNORDERED = [
     ("favorite_place_extract", market.run_favorite_place_extract, market_sql.FAVORITE_PLACE_EXTRACT_SQL),
@@ -59,6 +59,7 @@ UNORDERED = [
     ("stream_interval_totals", streams.run_stream_interval_totals, intervals_sql.STREAM_INTERVAL_TOTALS_SQL),
     ("stream_retail_pois_ingest", streams.run_stream_retail_pois_ingest, market_sql.RETAIL_POIS_SQL),
     ("stream_run_alerts", streams.run_stream_run_alerts, runlog_sql.RUN_ALERTS_SQL),
+    ("stream_deadline_status", deadlines.run_stream_deadline_status, runlog_sql.DEADLINE_STATUS_SQL),
     ("district_poi_density", density.run_district_poi_density, density.DISTRICT_POI_DENSITY_SQL),
     ("latest_poi_versions", market.run_latest_poi_versions, market_sql.LATEST_POI_VERSIONS_SQL),
     ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),

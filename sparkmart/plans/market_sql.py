@@ -139,3 +139,19 @@ MARKET_DATAMART_DEDUPLICATED_SQL = (
         RETAIL_POIS_SQL.replace("FROM data_services", f"FROM ({LATEST_POI_VERSIONS_SQL}) latest"),
     )
 )
+
+DEMOGRAFI_EXTRACT_SQL = """
+SELECT lls2020_prov AS "Provinsi", lls2020_kabkot AS "Kab/Kota", lls2020_kec AS "Kecamatan",
+       lls2020_desa AS "Desa/Kelurahan", first_d19_jumlah_pen AS "Jumlah_Penduduk",
+       first_d19_u15 AS "Jumlah_Usia_15-19_tahun", first_d19_u20 AS "Jumlah_Usia_20-24_tahun",
+       first_d19_u25 AS "Jumlah_Usia_25-29_tahun", first_d19_u30 AS "Jumlah_Usia_30-34_tahun",
+       first_d19_u35 AS "Jumlah_Usia_35-39_tahun", first_d19_u40 AS "Jumlah_Usia_40-44_tahun",
+       first_d19_pelajar_ma AS "Jumlah_Pelajar&Mahasiswa", first_d19_aparatur_p AS "Jumlah_Pekerja_ASN",
+       first_d19_tenaga_pen AS "Jumlah_Pekerja_Pengajar", first_d19_wiraswasta AS "Jumlah_Pekerja_Wiraswasta",
+       first_d19_tenaga_kes AS "Jumlah_Pekerja_Nakes", first_d19_pensiunan AS "Jumlah_Pensiunan",
+       first_d19_lainnya AS "Jumlah_Pekerjaan_Lainnya", first_lls2021_avg_income AS "Pendapatan_Rata_Rata",
+       first_lls2021_avg_expend AS "Pengeluaran_Rata_Rata", first_sen19_pop_a AS "Jumlah_SES_A",
+       first_sen19_pop_a1 AS "Jumlah_SES_A1", first_sen19_pop_a2 AS "Jumlah_SES_A2",
+       first_sen19_pop_b AS "Jumlah_SES_B", "WKT"
+FROM demografi
+"""

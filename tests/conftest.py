@@ -70,14 +70,23 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="sparkmart-case-")
 
 
-def duck(source_dir: str, sql: str, tables=TABLES) -> list[tuple]:
+def _duck_connection(source_dir: str, tables=TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
         path = Path(source_dir) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    return con
+
+
+def duck(source_dir: str, sql: str, tables=TABLES) -> list[tuple]:
+    return _duck_connection(source_dir, tables).execute(sql).fetchall()
+
+
+def duck_columns(source_dir: str, sql: str, tables=TABLES) -> list[str]:
+    """Column names of the DuckDB statement's result."""
+    return [d[0] for d in _duck_connection(source_dir, tables).execute(sql).description]
 
 
 def _norm(v):

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_multiset, assert_same_sequence, duck, spark_rows
+from conftest import assert_same_multiset, assert_same_sequence, duck, duck_columns, spark_rows
 from sparkmart.plans import (
     adhoc,
     adhoc_sql,
@@ -29,6 +29,7 @@ from sparkmart.streaming import deadlines, jobs as streams
 
 UNORDERED = [
     ("favorite_place_extract", market.run_favorite_place_extract, market_sql.FAVORITE_PLACE_EXTRACT_SQL),
+    ("demografi_extract", market.run_demografi_extract, market_sql.DEMOGRAFI_EXTRACT_SQL),
     ("data_services_extract", market.run_data_services_extract, market_sql.DATA_SERVICES_EXTRACT_SQL),
     ("retail_pois", market.run_retail_pois, market_sql.RETAIL_POIS_SQL),
     ("market_potential_etl", market.run_market_potential_etl, market_sql.MARKET_POTENTIAL_ETL_SQL),
@@ -84,12 +85,16 @@ ORDERED = [
 
 @pytest.mark.parametrize("name,fn,sql", UNORDERED, ids=[c[0] for c in UNORDERED])
 def test_matches_oracle(spark, sf_dir, name, fn, sql):
-    assert_same_multiset(spark_rows(fn(spark, sf_dir)), duck(sf_dir, sql))
+    df = fn(spark, sf_dir)
+    assert df.columns == duck_columns(sf_dir, sql)
+    assert_same_multiset(spark_rows(df), duck(sf_dir, sql))
 
 
 @pytest.mark.parametrize("name,fn,sql", ORDERED, ids=[c[0] for c in ORDERED])
 def test_matches_oracle_in_order(spark, sf_dir, name, fn, sql):
-    assert_same_sequence(spark_rows(fn(spark, sf_dir)), duck(sf_dir, sql))
+    df = fn(spark, sf_dir)
+    assert df.columns == duck_columns(sf_dir, sql)
+    assert_same_sequence(spark_rows(df), duck(sf_dir, sql))
 
 
 @pytest.mark.parametrize("name,fn,sql", UNORDERED, ids=[c[0] for c in UNORDERED])

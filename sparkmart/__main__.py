@@ -28,6 +28,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "retail_pois": market.run_retail_pois,
     "latest_poi_versions": market.run_latest_poi_versions,
     "favorite_place_latest": market.run_favorite_place_latest,
+    "retail_pois_by_category": market.run_retail_pois_by_category,
+    "poi_coordinate_quality": market.run_poi_coordinate_quality,
     "market_datamart": market.run_market_datamart,
     "market_datamart_corrected": market.run_market_datamart_corrected,
     "market_datamart_sql_file": market.run_market_datamart_sql_file,

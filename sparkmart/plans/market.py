@@ -415,3 +415,41 @@ def run_market_datamart_deduplicated(spark: SparkSession, source_dir: str) -> Da
     ses = ses_by_district(demografi_extract(read_source(spark, source_dir, "demografi")))
     latest = latest_poi_versions(read_source(spark, source_dir, "data_services"))
     return market_datamart(ses, retail_pois(data_services_extract(latest)), corrected=True)
+
+
+# ---------------------------------------------------------------- POI summaries
+
+def retail_pois_by_category(data_services: DataFrame) -> DataFrame:
+    """Retail POIs per province and category, over the latest version of each POI.
+
+    Province and category are compared upper-cased and trimmed; POIs whose province
+    or category is missing after the missing-value rule are not counted.
+    """
+    pois = retail_pois(data_services_extract(latest_poi_versions(data_services)))
+    keyed = pois.select(
+        F.upper(F.trim(col("province"))).alias("province"), F.upper(F.trim(col("category"))).alias("category")
+    ).where(F.col("province").isNotNull() & F.col("category").isNotNull())
+    return keyed.groupBy("province", "category").agg(F.count(F.lit(1)).alias("retail_pois"))
+
+
+def poi_coordinate_quality(data_services: DataFrame) -> DataFrame:
+    """Per feed source: POIs, and how many lack usable coordinates (NULL or exactly 0.0).
+
+    Every feed row counts, copies included, since the view is about what the feeds
+    deliver; a missing source is its own group.
+    """
+    lat, lng = col("latitude"), col("longitude")
+    unusable = lat.isNull() | lng.isNull() | (lat == F.lit(0.0)) | (lng == F.lit(0.0))
+    return data_services.groupBy(col("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("pois"),
+        F.count(F.when(unusable, F.lit(1))).alias("without_coordinates"),
+        (F.count(F.when(unusable, F.lit(1))) / F.count(F.lit(1))).alias("share_without_coordinates"),
+    )
+
+
+def run_retail_pois_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retail_pois_by_category(read_source(spark, source_dir, "data_services"))
+
+
+def run_poi_coordinate_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return poi_coordinate_quality(read_source(spark, source_dir, "data_services"))

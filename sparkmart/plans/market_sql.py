@@ -155,3 +155,25 @@ SELECT lls2020_prov AS "Provinsi", lls2020_kabkot AS "Kab/Kota", lls2020_kec AS
        first_sen19_pop_b AS "Jumlah_SES_B", "WKT"
 FROM demografi
 """
+
+RETAIL_POIS_BY_CATEGORY_SQL = f"""
+WITH latest_retail AS (
+    {RETAIL_POIS_SQL.replace("FROM data_services", f"FROM ({LATEST_POI_VERSIONS_SQL}) latest")}
+)
+SELECT upper(trim(province)) AS province, upper(trim(category)) AS category,
+       CAST(count(*) AS BIGINT) AS retail_pois
+FROM latest_retail
+WHERE province IS NOT NULL AND category IS NOT NULL
+GROUP BY 1, 2
+"""
+
+POI_COORDINATE_QUALITY_SQL = """
+SELECT source,
+       CAST(count(*) AS BIGINT) AS pois,
+       CAST(count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL OR latitude = 0.0 OR longitude = 0.0)
+            AS BIGINT) AS without_coordinates,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL OR latitude = 0.0 OR longitude = 0.0)
+           / count(*) AS share_without_coordinates
+FROM data_services
+GROUP BY source
+"""

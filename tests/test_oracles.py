@@ -66,6 +66,8 @@ UNORDERED = [
     ("task_attempt_summary", runlog.run_task_attempt_summary, runlog_sql.TASK_ATTEMPT_SUMMARY_SQL),
     ("sensor_wait_seconds", runlog.run_sensor_wait_seconds, runlog_sql.SENSOR_WAIT_SECONDS_SQL),
     ("favorite_place_latest", market.run_favorite_place_latest, market_sql.FAVORITE_PLACE_LATEST_SQL),
+    ("retail_pois_by_category", market.run_retail_pois_by_category, market_sql.RETAIL_POIS_BY_CATEGORY_SQL),
+    ("poi_coordinate_quality", market.run_poi_coordinate_quality, market_sql.POI_COORDINATE_QUALITY_SQL),
     ("accident_speed_profile", profiles.run_accident_speed_profile, profiles.ACCIDENT_SPEED_PROFILE_SQL),
     ("listing_price_by_suburb", profiles.run_listing_price_by_suburb, profiles.LISTING_PRICE_BY_SUBURB_SQL),
 ]

@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "missing_intervals": intervals.run_missing_intervals,
     "latest_missing_interval": intervals.run_latest_missing_interval,
     "backfill_partitions": intervals.run_backfill_partitions,
+    "task_failure_rate": intervals.run_task_failure_rate,
     "upstream_readiness": runlog.run_upstream_readiness,
     "deadline_status": runlog.run_deadline_status,
     "latest_run_per_dag": runlog.run_latest_run_per_dag,

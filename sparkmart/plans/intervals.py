@@ -175,6 +175,15 @@ def daily_task_totals(task_instances: DataFrame, dates: Iterable[dt.date] | None
     ).select("dag_id", "attempts", "failed", "total_duration", "interval_date")
 
 
+def task_failure_rate(task_instances: DataFrame) -> DataFrame:
+    """Per workflow and UTC day of execution_date: attempts, failed attempts and their share."""
+    totals = daily_task_totals(task_instances)
+    return totals.select(
+        "interval_date", "dag_id", "attempts", "failed",
+        (F.col("failed") / F.col("attempts")).alias("failure_rate"),
+    )
+
+
 def backfill_partitions(
     spark: SparkSession,
     task_instances: DataFrame,
@@ -243,6 +252,10 @@ def run_interval_totals_friday_two_hourly(spark: SparkSession, source_dir: str)
     return _task_totals(spark, source_dir, FRIDAY_TWO_HOURLY)
 
 
+def run_task_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return task_failure_rate(read_source(spark, source_dir, "task_instances"))
+
+
 def run_missing_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing_intervals(read_source(spark, source_dir, "dag_runs"))
 

@@ -135,3 +135,13 @@ STREAM_INTERVAL_TOTALS_SQL = f"""
 SELECT * FROM ({INTERVAL_TOTALS_MINUTELY_SQL}) w
 WHERE epoch_us(window_end) <= (SELECT epoch_us(max(end_date)) - 30000000 FROM task_instances)
 """
+
+TASK_FAILURE_RATE_SQL = """
+SELECT CAST(to_timestamp(((epoch_us(execution_date) // 86400000000) * 86400000000) / 1000000) AS DATE) AS interval_date,
+       dag_id,
+       CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE state = 'failed') AS BIGINT) AS failed,
+       count(*) FILTER (WHERE state = 'failed') / count(*) AS failure_rate
+FROM task_instances
+GROUP BY 1, 2
+"""

@@ -49,6 +49,7 @@ UNORDERED = [
     ("missing_intervals", intervals.run_missing_intervals, intervals_sql.MISSING_INTERVALS_SQL),
     ("latest_missing_interval", intervals.run_latest_missing_interval, intervals_sql.LATEST_MISSING_INTERVAL_SQL),
     ("backfill_partitions", intervals.run_backfill_partitions, intervals_sql.BACKFILL_PARTITIONS_SQL),
+    ("task_failure_rate", intervals.run_task_failure_rate, intervals_sql.TASK_FAILURE_RATE_SQL),
     ("upstream_readiness", runlog.run_upstream_readiness, runlog_sql.UPSTREAM_READINESS_SQL),
     ("deadline_status", runlog.run_deadline_status, runlog_sql.DEADLINE_STATUS_SQL),
     ("latest_run_per_dag", runlog.run_latest_run_per_dag, runlog_sql.LATEST_RUN_PER_DAG_SQL),

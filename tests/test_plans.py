@@ -87,3 +87,16 @@ def test_attempt_summary_combines_before_the_shuffle(spark, sf_dir):
     text = plan_text(runlog.run_task_attempt_summary(spark, sf_dir))
     assert _partial_before_exchange(text, "count")
     assert _partial_before_exchange(text, "max_by")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["run_accident_speed_profile", "run_listing_price_by_suburb", "run_retail_pois_by_category",
+     "run_poi_coordinate_quality", "run_task_failure_rate"],
+)
+def test_summaries_combine_before_the_shuffle(spark, sf_dir, name):
+    from sparkmart.plans import profiles
+
+    fn = next(getattr(m, name) for m in (profiles, market, intervals) if hasattr(m, name))
+    text = plan_text(fn(spark, sf_dir))
+    assert _partial_before_exchange(text, "count")

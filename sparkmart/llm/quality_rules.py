@@ -28,17 +28,19 @@ class Condition(NamedTuple):
     limit: float
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """(doc_id, counts and ratios) for each row of ``docs`` (doc_id, text); a null text has no words.
+def measured(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """(doc_id, ``carried`` columns, counts and ratios) for each row of ``docs``; a null text has no words.
 
     ``n_repeat_words`` counts words in windows of three words that occur at least twice in their text.
     Windows are compared by 64-bit hashes within one text.
     """
+    carried = carried or []
     plain = F.coalesce("text", F.lit(""))
     for space in SPACES[1:]:
         plain = F.replace(plain, F.lit(space), F.lit(" "))
     rows = docs.select(
         "doc_id",
+        *carried,
         F.array_remove(F.split(plain, " "), "").alias("words"),
         F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -63,6 +65,7 @@ def measured(docs: DataFrame) -> DataFrame:
     )
     rows = rows.select(
         "doc_id",
+        *carried,
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -76,6 +79,7 @@ def measured(docs: DataFrame) -> DataFrame:
     per_word = F.greatest("n_words", F.lit(1))
     return rows.select(
         "doc_id",
+        *carried,
         "n_words",
         "word_chars",
         "n_symbols",
@@ -170,26 +174,33 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return F.lit(True) if out is None else out.otherwise(True)
 
 
+def _judged(docs: DataFrame, labels: DataFrame, sample_rows: int, carried: list[str]) -> DataFrame:
+    rows = labelled_sample(docs, labels, sample_rows).collect()
+    x = np.array([[r[m] for m in MEASURES] for r in rows], float).reshape(-1, len(MEASURES))
+    rules = learn_rules(x, np.array([r["quality"] for r in rows]))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    judged = measured(docs, carried).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per row of ``docs`` with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or more than half of them in repeated windows. A null or empty text
     fails it. Rows with the same id are judged each by its own text; a null id is judged like any other.
     """
-    rows = labelled_sample(docs, labels, sample_rows).collect()
-    x = np.array([[r[m] for m in MEASURES] for r in rows], float).reshape(-1, len(MEASURES))
-    rules = learn_rules(x, np.array([r["quality"] for r in rows]))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        measured(docs)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & verdict(rules))
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES
-        )
+    return _judged(docs, labels, sample_rows, []).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns, in one pass over the texts."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    judged = _judged(docs.select("doc_id", "text", row), labels, sample_rows, ["_row"])
+    return judged.where("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality verdicts for all documents, with rules learned from ``labels``."""
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))

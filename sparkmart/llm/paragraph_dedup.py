@@ -32,7 +32,7 @@ RUN_WORDS = 25
 RUN_GAP = 80
 BLOCK = 512
 _STOPS = np.zeros(256, bool)
-_STOPS[list(b".!?")] = True
+_STOPS[list(b".?")] = True
 _UNITS = "doc_id long, start long, end long, n_words long, words long, bands array<long>"
 
 

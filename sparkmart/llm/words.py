@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 U64 = np.uint64
 _random = np.random.Generator(np.random.PCG64(20240229))
-_BYTE = _random.integers(1, 1 << 64, 256, dtype=U64)
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 1 << 64)
+BYTE_WEIGHTS = _random.integers(1, 1 << 64, 256, dtype=U64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _PLACE = _random.integers(1, 1 << 64, 16, dtype=U64) | U64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_powers = {_STEP: np.ones(1, U64), _BACK: np.ones(1, U64)}
+_powers = {BASE: np.ones(1, U64), INVERSE: np.ones(1, U64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -75,8 +75,8 @@ class Words(NamedTuple):
 def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each range, the same wherever the range lies."""
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_BYTE[data] * powers(_STEP, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_BACK, len(data) + 1)[starts])
+    np.cumsum(BYTE_WEIGHTS[data] * powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
 
 
 def words(texts: Texts, stops: np.ndarray | None = None) -> Words:
@@ -100,8 +100,8 @@ def words(texts: Texts, stops: np.ndarray | None = None) -> Words:
 def sequence_hash(hashes: np.ndarray, bounds: np.ndarray, seed: int = 0) -> np.ndarray:
     """A hash of the words of each text in their order; 0 for a text without words."""
     sums = np.zeros(len(hashes) + 1, U64)
-    np.cumsum((hashes ^ _PLACE[seed]) * powers(_STEP, len(hashes)), out=sums[1:])
-    out = mix((sums[bounds[1:]] - sums[bounds[:-1]]) * powers(_BACK, len(hashes) + 1)[bounds[:-1]])
+    np.cumsum((hashes ^ _PLACE[seed]) * powers(BASE, len(hashes)), out=sums[1:])
+    out = mix((sums[bounds[1:]] - sums[bounds[:-1]]) * powers(INVERSE, len(hashes) + 1)[bounds[:-1]])
     return np.where(bounds[1:] > bounds[:-1], out, U64(0))
 
 
@@ -145,7 +145,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """A 64-bit key of each band of a signature; equal keys mean equal bands."""
     rows = signature.shape[1] // bands
     parts = signature[:, : bands * rows].astype(U64).reshape(len(signature), bands, rows)
-    return mix((parts * _PLACE[:rows]).sum(axis=2, dtype=U64) + _BYTE[:bands]).view(np.int64)
+    return mix((parts * _PLACE[:rows]).sum(axis=2, dtype=U64) + BYTE_WEIGHTS[:bands]).view(np.int64)
 
 
 def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = staged(sketches(docs), "sketches")
     one = sketched.groupBy("doc_id").agg(F.min(F.struct("first", "second")).alias("words"))
     classes = one.groupBy("words").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    members = one.join(classes, "words").select("doc_id", "id", "copies", "words")
+    members = one.join(staged(classes, "representatives"), "words").select("doc_id", "id", "copies", "words")
     members = staged(members.select("doc_id", "id", "copies", "words.first", "words.second"), "classes")
     heads = members.where("doc_id = id").select("id", "copies", "first", "second")
     own = [F.col("doc_id") == F.col("id"), sketched["first"] == heads["first"], sketched["second"] == heads["second"]]

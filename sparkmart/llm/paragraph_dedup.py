@@ -159,7 +159,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     paragraphs = found.where("bands IS NOT NULL")
     sentences = found.where("bands IS NULL").drop("bands")
     again = sentences.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    equal = sentences.join(again.where("first_doc_id < last").drop("last"), "words")
+    equal = sentences.join(staged(again.where("first_doc_id < last").drop("last"), "repeated-sentences"), "words")
     near = paragraphs.drop("bands").join(staged(similar_paragraphs(docs, paragraphs), "similar"), F.col("words") == F.col("node"))
     firsts = near.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     similar = near.join(firsts.where("first_doc_id < last"), "component")

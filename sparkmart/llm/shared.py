@@ -26,7 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back, so that a lost executor costs no recomputation."""
+    """Write ``df`` to a new shared folder and read it back, so that a lost executor costs no recomputation.
+
+    A join with a staged summary also shuffles both sides for itself, so Spark can split its hot keys.
+    """
     path = f"{shared_folder(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -189,7 +189,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, ranges): byte ranges covered by strings of ``length`` bytes that also start elsewhere."""
     found = regions(docs, length)
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    hits = staged(found.join(shared, "anchor"), "regions")
+    hits = staged(found.join(staged(shared, "anchors"), "anchor"), "regions")
     texts = hits.groupBy("anchor", "region").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("at")
     )

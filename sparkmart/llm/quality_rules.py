@@ -198,7 +198,10 @@ def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns, in one pass over the texts."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     judged = _judged(docs.select("doc_id", "text", row), labels, sample_rows, ["_row"])
-    return judged.where("kept").select("_row.*")
+    # Spark would copy a filter on ``kept`` down through every step that computes it, and the copies would
+    # multiply; a filter on generated rows stays where it is.
+    good = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("_row"))).alias("good"))
+    return good.where("good IS NOT NULL").select("good.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

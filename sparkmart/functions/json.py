@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _CORRUPT = "_corrupt_record"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Timestamps in JSON text: UTC, ISO-8601 with milliseconds and a Z suffix.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -22,11 +23,13 @@ def json_decode(c: Column | str, schema: StructType) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     with_corrupt = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
-    parsed = F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **_STRICT})
     # The reader stops at the end of the first value, so text after the object would
     # pass unnoticed; an object's text must also end with its closing brace.
     framed = col.rlike(r"(?s)^\s*\{.*\}\s*$")
-    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull() & framed
+    # Inside a list, a second object or a stray brace makes the text malformed or the list longer.
+    alone = F.size(F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>", _STRICT)) == 1
+    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull() & framed & F.coalesce(alone, F.lit(False))
     return F.struct(
         *[F.when(valid, parsed[f.name]).alias(f.name) for f in schema.fields]
     )

@@ -45,7 +45,7 @@ from ..operators.relational import (
     sort_desc_nulls_last,
 )
 from ..session import warehouse_root
-from ..sources.catalog import catalog_table_scan, ensure_namespace, replace_table
+from ..sources.catalog import catalog_table_scan, ensure_namespace, load_table, replace_table
 from ..sources.files import csv_scan, csv_sink
 from ..sources.sql import sql_file
 from ..sources.tables import read_source
@@ -197,8 +197,8 @@ def market_datamart_from_sql_file(
 
 # ---------------------------------------------------------------- jobs
 
-def load_mart_inputs(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[str, str]:
-    """Load the SES totals and retail POIs into the warehouse straight from the sources.
+def load_mart_inputs(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load the SES totals and retail POIs into the warehouse and return frames over these loads.
 
     The two loads are independent and run side by side.
     """
@@ -208,7 +208,7 @@ def load_mart_inputs(spark: SparkSession, source_dir: str, root: str | None = No
         "data_services": lambda: retail_pois(data_services_extract(read_source(spark, source_dir, "data_services"))),
     }
     outcomes = run_chains(
-        list(frames), lambda t: replace_table(frames[t](), f"{MARKET_NAMESPACE}.{t}", root), parallel=2
+        list(frames), lambda t: load_table(frames[t](), f"{MARKET_NAMESPACE}.{t}", root), parallel=2
     )
     for _, _, error in outcomes:
         if error is not None:
@@ -216,32 +216,25 @@ def load_mart_inputs(spark: SparkSession, source_dir: str, root: str | None = No
     return outcomes[0][1], outcomes[1][1]
 
 
-def rebuild_datamart(spark: SparkSession, corrected: bool = False, root: str | None = None) -> DataFrame:
-    """Rebuild the mart table from the loaded SES and POI tables and return it, sorted."""
-    ses = catalog_table_scan(spark, f"{MARKET_NAMESPACE}.demografi")
-    pois = catalog_table_scan(spark, f"{MARKET_NAMESPACE}.data_services")
-    replace_table(market_datamart(ses, pois, corrected), MART_TABLE, root)
-    return sort_asc_nulls_last(catalog_table_scan(spark, MART_TABLE), "kecamatan", ["total_ses_a", "total_poi"])
+def rebuild_datamart(ses: DataFrame, pois: DataFrame, corrected: bool = False, root: str | None = None) -> DataFrame:
+    """Rebuild the mart table from loaded SES totals and POIs and return this load of it, sorted."""
+    mart = load_table(market_datamart(ses, pois, corrected), MART_TABLE, root)
+    return sort_asc_nulls_last(mart, "kecamatan", ["total_ses_a", "total_poi"])
 
 
 def run_market_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the mart inputs from ``source_dir`` and rebuild the default datamart."""
-    load_mart_inputs(spark, source_dir)
-    return rebuild_datamart(spark)
+    return rebuild_datamart(*load_mart_inputs(spark, source_dir))
 
 
 def run_market_datamart_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the mart inputs from ``source_dir`` and rebuild the datamart with upper-cased keys."""
-    load_mart_inputs(spark, source_dir)
-    return rebuild_datamart(spark, corrected=True)
+    return rebuild_datamart(*load_mart_inputs(spark, source_dir), corrected=True)
 
 
 def run_market_datamart_sql_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the mart inputs and run the mart statement from its ``.sql`` file."""
-    load_mart_inputs(spark, source_dir)
-    ses = catalog_table_scan(spark, f"{MARKET_NAMESPACE}.demografi")
-    pois = catalog_table_scan(spark, f"{MARKET_NAMESPACE}.data_services")
-    return market_datamart_from_sql_file(spark, ses, pois)
+    return market_datamart_from_sql_file(spark, *load_mart_inputs(spark, source_dir))
 
 
 def run_favorite_place_extract(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Warehouse tables in the Spark catalog.
 
 Each warehouse table is a Parquet table registered under ``<namespace>.<table>`` whose
-files live at ``<root>/<namespace>/<table>``. Keeping the location explicit means a
-reload replaces the files in place, whether or not the catalog already knows the
-table, and the layers (``bronze``, ``final_etl_airflow``, ``gold`` ...) sit side by
-side on shared storage.
+files live under ``<root>/<namespace>/<table>``. Each load writes a new folder there and
+then points the catalog at it, so frames that still read an earlier load keep their files.
+Folders of earlier loads stay until their retention period is over; removing them is left to
+the storage's own rules.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType, StringType, BooleanType
 
@@ -36,26 +39,41 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return base + "/" + "/".join(name.split("."))
 
 
-def replace_table(
+_registering = threading.Lock()
+
+
+def load_table(
     df: DataFrame,
     name: str,
     root: str | None = None,
     partition_by: list[str] | None = None,
-) -> str:
-    """Drop and recreate warehouse table ``name`` from ``df`` and return its name.
+) -> DataFrame:
+    """Load ``df`` as the new content of warehouse table ``name`` and return a frame over it.
 
-    The namespace is created when absent. The write is a plain overwrite, which is not
-    atomic: never replace a table that ``df`` itself reads.
+    The namespace is created when absent. The frame reads this load's own files, whatever
+    is loaded into the table later.
     """
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", table_location(spark, name, root)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name))
+    path = f"{table_location(spark, name, root)}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    with _registering:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
+        spark.catalog.createTable(qualified(name), path=path, source="parquet")
+        if partition_by:
+            spark.catalog.recoverPartitions(qualified(name))
+    return spark.read.parquet(path)
+
+
+def replace_table(
+    df: DataFrame,
+    name: str,
+    root: str | None = None,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Load ``df`` as the new content of warehouse table ``name`` and return its name."""
+    load_table(df, name, root, partition_by)
     return name
 
 

@@ -101,3 +101,21 @@ def test_market_etl_rerun_is_stable(spark, small_dir, scratch_dir):
     second = sorted(tuple(r) for r in market_potential_etl(spark, small_dir, staging=scratch_dir).collect())
     assert first == second
     assert mart == sorted((tuple(r) for r in spark.table("gold.final_project_result").collect()), key=repr)
+
+
+def test_earlier_mart_results_stay_readable(spark, small_dir):
+    from sparkmart.plans import market
+
+    first = market.run_market_datamart(spark, small_dir)
+    later = market.run_market_datamart_corrected(spark, small_dir)
+    assert first.count() > 0 and later.count() > 0
+
+
+def test_marts_can_run_side_by_side(spark, small_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from sparkmart.plans import market
+
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(lambda: market.run_market_datamart(spark, small_dir).count()) for _ in range(4)]
+        assert len({run.result() for run in runs}) == 1

@@ -179,3 +179,14 @@ def test_failed_batch_appends_nothing(spark, sf_dir, scratch_dir):
     with pytest.raises(Exception):
         stream_catchup_ingest(spark, source, sink, AT).awaitTermination()
     assert spark.read.parquet(sink).count() == half
+
+
+def test_a_folder_of_files_streams_like_one_file(spark, small_dir, scratch_dir):
+    from sparkmart.streaming.jobs import read_table_stream
+
+    table = spark.read.parquet(f"{small_dir}/dag_runs.parquet")
+    table.repartition(3).write.parquet(f"{scratch_dir}/dag_runs.parquet")
+    stream = read_table_stream(spark, scratch_dir, "dag_runs")
+    query = stream.writeStream.format("memory").queryName("folder_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_rows").count() == table.count()

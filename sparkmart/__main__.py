@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import adhoc, bronze, cleaning, density, district_copy, intervals, market, profiles, runlog
 from .session import build_session
 from .sources.files import parquet_sink
+from .sources.tables import read_source
 from .streaming import deadlines, jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,6 +92,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(sorted(JOBS)))
         return
     spark = build_session()
+    if args.output and args.job == "clean_properties":
+        # A bad date must fail the job before the earlier output is replaced.
+        cleaning.check_run_dates(read_source(spark, args.source_dir, "australian_property"))
     result = JOBS[args.job](spark, args.source_dir)
     if args.output:
         parquet_sink(result, args.output)

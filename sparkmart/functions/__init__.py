@@ -8,7 +8,6 @@ from .text import (
     is_number_text,
     lower_text,
     parse_timestamp_ntz,
-    replace_exact,
     strip_non_digits,
     strip_thousands,
     to_double_or_zero,
@@ -32,7 +31,6 @@ __all__ = [
     "lower_text",
     "map_column",
     "parse_timestamp_ntz",
-    "replace_exact",
     "strip_non_digits",
     "strip_thousands",
     "to_double_or_zero",

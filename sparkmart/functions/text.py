@@ -44,16 +44,15 @@ def to_long_or_zero(c: Column | str) -> Column:
 
     Without an exponent the integer part is cut from the text itself, so every digit
     is exact and nothing is rounded ('12.7' gives 12, '0.9999999999' gives 0, '-5'
-    gives -5). With an exponent the number is read as a double and truncated.
+    gives -5). With an exponent the number is read as a decimal and truncated.
     """
     text = strip_spaces(_col(c).cast("string"))
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
     whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)).try_cast("bigint")
-    scaled = text.try_cast("double")
-    from_double = F.when(F.abs(scaled) < F.lit(9.2e18), scaled.try_cast("bigint"))
+    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
     has_exponent = text.rlike("[eE]")
-    value = F.when(is_number_text(text), F.when(has_exponent, from_double).otherwise(whole))
+    value = F.when(is_number_text(text), F.when(has_exponent, scaled).otherwise(whole))
     return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
@@ -77,12 +76,6 @@ def digits_to_long_or_zero(c: Column | str, data_type: DataType | None = None) -
     return F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def replace_exact(c: Column | str, token: str, replacement: str) -> Column:
-    """Replace a cell that is exactly ``token`` by ``replacement``; other text is kept."""
-    col = _col(c)
-    return F.when(col == F.lit(token), F.lit(replacement)).otherwise(col)
-
-
 def lower_text(c: Column | str) -> Column:
     """Lower-case text (Unicode rules), keeping spaces and NULL."""
     return F.lower(_col(c))

@@ -206,7 +206,7 @@ def explode_range(
     """
     base = df.withColumn("__lo", lo.cast("bigint")).withColumn("__hi", hi.cast("bigint"))
     base = base.where(F.col("__hi") >= F.col("__lo"))
-    blocks = base.withColumn(
+    cut = base.withColumn(
         "__b",
         F.explode(
             F.sequence(
@@ -214,7 +214,8 @@ def explode_range(
                 F.floor(F.col("__hi") / F.lit(block)).cast("bigint"),
             )
         ),
-    ).repartition(F.col("__b"), F.col("__lo"))
+    )
+    blocks = cut.repartition(*[col(c) for c in cut.columns])
     start = F.greatest(F.col("__lo"), F.col("__b") * F.lit(block))
     stop = F.least(F.col("__hi"), F.col("__b") * F.lit(block) + F.lit(block - 1))
     filled = blocks.withColumn(out, F.explode(F.sequence(start, stop)))

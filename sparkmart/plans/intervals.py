@@ -16,7 +16,7 @@ and a rerun with the same dates changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,13 +158,18 @@ def latest_missing_interval(
 # ---------------------------------------------------------------- backfill
 
 BACKFILL_TABLE = "gold.daily_task_totals"
-PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def daily_task_totals(task_instances: DataFrame, dates: Iterable[dt.date] | None = None) -> DataFrame:
+def daily_task_totals(task_instances: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Attempts, failed attempts and duration per UTC date of execution_date and dag_id."""
     micros = F.unix_micros(col("execution_date"))
     day = F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
+    if dates:
+        # The span of the dates as a range of times, which the Parquet scan can use to skip data.
+        midnight = dt.datetime.min.time()
+        first = dt.datetime.combine(min(dates), midnight, dt.timezone.utc)
+        end = dt.datetime.combine(max(dates) + dt.timedelta(days=1), midnight, dt.timezone.utc)
+        task_instances = task_instances.where((col("execution_date") >= F.lit(first)) & (col("execution_date") < F.lit(end)))
     rows = task_instances.select(day.alias("interval_date"), col("dag_id"), col("state"), col("duration"))
     if dates is not None:
         rows = rows.where(F.col("interval_date").isin(list(dates)))
@@ -211,13 +216,9 @@ def backfill_partitions(
             f"CREATE TABLE {qualified(table)} ({columns}) USING parquet "
             f"PARTITIONED BY (interval_date) LOCATION '{location}'"
         )
-    # insertInto reads the overwrite mode from the session, so set it for this write only.
-    previous = spark.conf.get(PARTITION_OVERWRITE_MODE)
-    spark.conf.set(PARTITION_OVERWRITE_MODE, "dynamic")
-    try:
-        totals.write.insertInto(qualified(table), overwrite=True)
-    finally:
-        spark.conf.set(PARTITION_OVERWRITE_MODE, previous)
+    # The overwrite mode is set on the table, as a session setting would affect other writers.
+    spark.sql(f"ALTER TABLE {qualified(table)} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+    totals.write.insertInto(qualified(table), overwrite=True)
     if dates is not None:
         present = {r[0] for r in totals.select("interval_date").distinct().collect()}
         empty = [d for d in dates if d not in present]

@@ -44,8 +44,8 @@ from ..operators.relational import (
     sort_asc_nulls_last,
     sort_desc_nulls_last,
 )
-from ..session import warehouse_root
-from ..sources.catalog import catalog_table_scan, ensure_namespace, load_table, replace_table
+from ..session import fresh_folder
+from ..sources.catalog import ensure_namespace, load_table
 from ..sources.files import csv_scan, csv_sink
 from ..sources.sql import sql_file
 from ..sources.tables import read_source
@@ -55,6 +55,9 @@ from .manifest import DEFAULT_PARALLEL_CHAINS, run_chains
 MARKET_NAMESPACE = "final_etl_airflow"
 MART_TABLE = "gold.final_project_result"
 
+# Job folder of the staged CSV copies.
+MARKET_STAGING = "market_staging"
+
 # Extract rule for favorite_place: busy places found by these two searches (exact text).
 POPULAR_TIME_MIN = 1000
 SEARCH_STRINGS = ("restoran Surabaya", "perbelanjaan Surabaya")
@@ -238,11 +241,14 @@ def run_market_datamart_sql_file(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_favorite_place_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return favorite_place_extract(read_source(spark, source_dir, "favorite_place"))
+    """Stage the favorite_place extract as CSV and return its rows."""
+    return staged_extract(spark, source_dir, "favorite_place", fresh_folder(spark, MARKET_STAGING))
 
 
 def run_popular_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popular_categories(run_favorite_place_extract(spark, source_dir))
+    """Stage and load the category totals and return this load of them, sorted."""
+    totals = market_chain(spark, source_dir, "favorite_place", fresh_folder(spark, MARKET_STAGING))
+    return sort_desc_nulls_last(totals, "total_popular_time", ["categories_0"])
 
 
 def run_demografi_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,11 +260,13 @@ def run_ses_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_data_services_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return data_services_extract(read_source(spark, source_dir, "data_services"))
+    """Stage the data_services extract as CSV and return its rows."""
+    return staged_extract(spark, source_dir, "data_services", fresh_folder(spark, MARKET_STAGING))
 
 
 def run_retail_pois(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retail_pois(run_data_services_extract(spark, source_dir))
+    """Stage and load the retail POIs and return this load of them."""
+    return market_chain(spark, source_dir, "data_services", fresh_folder(spark, MARKET_STAGING))
 
 
 # ---------------------------------------------------------------- the manifest ETL
@@ -288,25 +296,30 @@ class ChainFailure(RuntimeError):
         self.report = report
 
 
+def staged_extract(spark: SparkSession, source_dir: str, table: str, staging: str) -> DataFrame:
+    """The extract of one table, after staging it as CSV with a header."""
+    chain = MARKET_CHAINS.get(table)
+    if chain is None:
+        raise KeyError(f"no market transform for table {table!r}")
+    extracted = chain.extract(read_source(spark, source_dir, table))
+    csv_sink(extracted, f"{staging}/{table}_extracted")
+    return extracted
+
+
 def market_chain(
     spark: SparkSession, source_dir: str, table: str, staging: str, root: str | None = None
-) -> int:
-    """Extract, stage as CSV, transform, stage as CSV and load one table; return its row count.
+) -> DataFrame:
+    """Extract, stage as CSV, transform, stage as CSV and load one table; return a frame over the load.
 
     Each stage reads back the CSV it wrote, with the schema of the frame written, so a
     lost executor recomputes from the last staged copy rather than from the source.
     """
-    chain = MARKET_CHAINS.get(table)
-    if chain is None:
-        raise KeyError(f"no market transform for table {table!r}")
-    extracted = chain.extract(read_source(spark, source_dir, table))
-    extracted_path = csv_sink(extracted, f"{staging}/{table}_extracted")
-    staged = csv_scan(spark, extracted_path, extracted.schema)
-    transformed = chain.transform(staged)
+    extracted = staged_extract(spark, source_dir, table, staging)
+    staged = csv_scan(spark, f"{staging}/{table}_extracted", extracted.schema)
+    transformed = MARKET_CHAINS[table].transform(staged)
     transformed_path = csv_sink(transformed, f"{staging}/{table}_transformed")
     loaded = csv_scan(spark, transformed_path, transformed.schema)
-    name = replace_table(loaded, f"{MARKET_NAMESPACE}.{table}", root)
-    return catalog_table_scan(spark, name).count()
+    return load_table(loaded, f"{MARKET_NAMESPACE}.{table}", root)
 
 
 def market_potential_etl(
@@ -320,26 +333,20 @@ def market_potential_etl(
     """Run every manifest chain, then rebuild the datamart if all of them loaded.
 
     Returns one row per manifest table: table_name and total_rows of the loaded table.
+    By default each run stages its copies in a new folder, so runs can overlap.
     A failed chain leaves the mart as it was and raises :class:`ChainFailure` after
     the other chains ran.
     """
-    base = (root or warehouse_root(spark)).rstrip("/")
-    staging = (staging or f"{base}/staging/{MARKET_NAMESPACE}").rstrip("/")
+    staging = (staging or fresh_folder(spark, MARKET_STAGING)).rstrip("/")
     ensure_namespace(spark, MARKET_NAMESPACE)
     outcomes = run_chains(list(manifest), lambda t: market_chain(spark, source_dir, t, staging, root), parallel)
-    report: list[tuple[str, int | None]] = [(t, rows) for t, rows, _ in outcomes]
+    loads = {t: load for t, load, error in outcomes if error is None}
+    report = [(t, loads[t].count() if t in loads else None) for t, _, _ in outcomes]
     errors = [f"{t}: {e}" for t, _, e in outcomes if e is not None]
     if errors:
         raise ChainFailure("market chains failed: " + "; ".join(errors), report)
     if {"demografi", "data_services"} <= set(manifest):
-        replace_table(
-            market_datamart(
-                catalog_table_scan(spark, f"{MARKET_NAMESPACE}.demografi"),
-                catalog_table_scan(spark, f"{MARKET_NAMESPACE}.data_services"),
-            ),
-            MART_TABLE,
-            root,
-        )
+        load_table(market_datamart(loads["demografi"], loads["data_services"]), MART_TABLE, root)
     return spark.createDataFrame(report, "table_name string, total_rows bigint")
 
 

@@ -4,11 +4,9 @@ from .catalog import (
     catalog_table_scan,
     ensure_namespace,
     inspect_table,
-    preview,
     qualified,
     quote_name,
     replace_table,
-    row_count,
     table_location,
 )
 from .files import csv_scan, csv_sink, parquet_scan, parquet_sink
@@ -30,12 +28,10 @@ __all__ = [
     "jdbc_table_scan",
     "parquet_scan",
     "parquet_sink",
-    "preview",
     "qualified",
     "quote_name",
     "read_source",
     "replace_table",
-    "row_count",
     "source_path",
     "sql_file",
     "sql_inline",

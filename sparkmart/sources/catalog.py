@@ -82,16 +82,6 @@ def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(qualified(name))
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a frame, for a look at its content."""
-    return df.limit(n)
-
-
-def row_count(df: DataFrame) -> int:
-    """Number of rows of a frame; Parquet answers from file footers."""
-    return df.count()
-
-
 INSPECT_SCHEMA = StructType(
     [
         StructField("ordinal", IntegerType(), False),

@@ -52,8 +52,3 @@ def read_source(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, TableSource):
         return source.read(spark, name)
     return spark.read.parquet(source_path(source, name))
-
-
-def source_schema(spark: SparkSession, source: Source, name: str):
-    """Schema of a source table (from the Parquet footer or the database, no rows read)."""
-    return read_source(spark, source, name).schema

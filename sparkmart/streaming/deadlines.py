@@ -1,176 +1,45 @@
 """Live deadline labels: monitor runs labelled met or timed_out as run records stream in.
 
-Run records are keyed by (upstream workflow, logical date). The key's state holds the
-earliest successful upstream end seen so far and the monitor runs waiting on it; the
-groups are tiny (one logical date of one workflow pair), so a hot workflow spreads
-over many keys. Whenever a key receives rows, the labels of all its monitor runs are
-emitted again with the next version number, so the sink is an append-only log of
-label revisions. :func:`current_deadline_labels` keeps the latest revision of each
-(monitor run, limit); once every record has been read it equals the batch
-:func:`sparkmart.plans.runlog.deadline_status`.
-
-A key's state is dropped once the watermark (latest record time minus one day) has
-passed its last record by the retention period; records of such a key that arrive
-later start from empty state.
+The stream only appends the records that decide labels: monitor runs and the runs of
+their upstream workflows. It keeps no state between records, so a record may arrive at
+any time, weeks late or for a date rerun long ago. The labels are computed when they are
+read, by :func:`sparkmart.plans.runlog.deadline_status` over the records stored so far.
 """
 
 from __future__ import annotations
 
-import json
-from typing import Iterator
+from typing import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from ..operators.columns import col
-from ..plans.runlog import (
-    DEADLINE_LIMITS_SECONDS,
-    MONITOR_PREFIX,
-    MONITOR_UPSTREAM_PREFIX,
-    upstream_name,
-)
+from ..plans.runlog import DEADLINE_LIMITS_SECONDS, MONITOR_PREFIX, MONITOR_UPSTREAM_PREFIX, deadline_status
 from ..session import fresh_folder
-from .jobs import append_to_parquet, read_table_stream
-
-LATENESS = "1 day"
-RETENTION_MS = 2 * 24 * 3600 * 1000
-
-LABEL_SCHEMA = StructType(
-    [
-        StructField("dag_id", StringType()),
-        StructField("run_id", StringType()),
-        StructField("execution_date", TimestampType()),
-        StructField("limit_seconds", IntegerType()),
-        StructField("upstream_finished", TimestampType()),
-        StructField("status", StringType()),
-        StructField("version", LongType()),
-    ]
-)
-STATE_SCHEMA = StructType(
-    [
-        StructField("finished_ns", LongType()),
-        StructField("version", LongType()),
-        StructField("monitors", StringType()),
-        StructField("last_event_ms", LongType()),
-    ]
-)
-
-
-def deadline_events(runs: DataFrame) -> DataFrame:
-    """Monitor runs with a start and successful upstream runs, keyed by upstream and logical date."""
-    null_ts = F.lit(None).cast("timestamp")
-    null_text = F.lit(None).cast("string")
-    monitors = runs.where(col("dag_id").startswith(MONITOR_PREFIX) & col("start_date").isNotNull()).select(
-        upstream_name(col("dag_id"), MONITOR_PREFIX, MONITOR_UPSTREAM_PREFIX).alias("upstream_dag_id"),
-        col("execution_date"),
-        col("dag_id"),
-        col("run_id"),
-        col("start_date"),
-        null_ts.alias("end_date"),
-        col("start_date").alias("event_ts"),
-    )
-    upstream = runs.where(
-        col("dag_id").startswith(MONITOR_UPSTREAM_PREFIX) & (col("state") == F.lit("success"))
-    ).select(
-        col("dag_id").alias("upstream_dag_id"),
-        col("execution_date"),
-        null_text.alias("dag_id"),
-        null_text.alias("run_id"),
-        null_ts.alias("start_date"),
-        col("end_date"),
-        F.coalesce(col("end_date"), col("execution_date")).alias("event_ts"),
-    )
-    return monitors.unionByName(upstream)
-
-
-def make_key_labeller(limits=DEADLINE_LIMITS_SECONDS, retention_ms: int = RETENTION_MS):
-    """The per-key state function; a closure, so Python workers receive it by value."""
-    limits = tuple(int(s) for s in limits)
-    columns = [f.name for f in LABEL_SCHEMA.fields]
+from .jobs import append_to_parquet, read_table_stream, run_to_completion
 
-    def label_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            finished_ns, version, monitors_json, last_ms = state.get
-            monitors = json.loads(monitors_json)
-        else:
-            finished_ns, version, monitors, last_ms = None, 0, {}, 0
-        for pdf in batches:
-            ends = pdf["end_date"].dropna()
-            if len(ends):
-                first = int(ends.min().value)
-                finished_ns = first if finished_ns is None else min(finished_ns, first)
-            for r in pdf[pdf["run_id"].notna()].itertuples(index=False):
-                monitors[r.run_id] = [r.dag_id, int(r.start_date.value)]
-            times = pdf["event_ts"].dropna()
-            if len(times):
-                last_ms = max(last_ms, int(times.max().value // 1_000_000))
-        version += 1
-        state.update((finished_ns, version, json.dumps(monitors), last_ms))
-        state.setTimeoutTimestamp(last_ms + retention_ms)
-        if not monitors:
-            return
-        finished = pd.Timestamp(finished_ns) if finished_ns is not None else pd.NaT
-        rows = []
-        for run_id, (dag_id, start_ns) in monitors.items():
-            for limit in limits:
-                met = finished_ns is not None and finished_ns <= start_ns + limit * 1_000_000_000
-                rows.append((dag_id, run_id, key[1], limit, finished, "met" if met else "timed_out", version))
-        yield pd.DataFrame(rows, columns=columns)
+RUN_COLUMNS = ("dag_id", "run_id", "execution_date", "state", "start_date", "end_date")
 
-    return label_key
 
-
-def deadline_label_revisions(
-    runs: DataFrame, limits=DEADLINE_LIMITS_SECONDS, lateness: str = LATENESS
-) -> DataFrame:
-    """Streaming label revisions of monitor runs, one batch of rows per updated key."""
-    events = deadline_events(runs).withWatermark("event_ts", lateness)
-    return events.groupBy("upstream_dag_id", "execution_date").applyInPandasWithState(
-        make_key_labeller(limits),
-        outputStructType=LABEL_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+def deadline_runs(runs: DataFrame) -> DataFrame:
+    """The monitor and upstream runs, with the columns that labels depend on."""
+    dag = col("dag_id")
+    return runs.where(dag.startswith(MONITOR_PREFIX) | dag.startswith(MONITOR_UPSTREAM_PREFIX)).select(
+        *[col(c) for c in RUN_COLUMNS]
     )
 
 
-def current_deadline_labels(revisions: DataFrame) -> DataFrame:
-    """The latest revision of each (monitor run, limit), as deadline_status reports it."""
-    latest = revisions.groupBy("dag_id", "run_id", "limit_seconds").agg(
-        F.max_by(F.struct("execution_date", "upstream_finished", "status"), F.col("version")).alias("l")
-    )
-    return latest.select(
-        "dag_id",
-        "run_id",
-        F.col("l.execution_date").alias("execution_date"),
-        F.col("limit_seconds").cast("int").alias("limit_seconds"),
-        F.col("l.upstream_finished").alias("upstream_finished"),
-        F.col("l.status").alias("status"),
-    )
+def current_deadline_labels(stored: DataFrame, limits: Sequence[int] = DEADLINE_LIMITS_SECONDS) -> DataFrame:
+    """The labels as of the records stored so far, one row per monitor run and limit."""
+    return deadline_status(stored, limits)
 
 
 def stream_deadline_status(spark: SparkSession, source_dir: str, sink: str) -> StreamingQuery:
-    """Append label revisions for the run records that arrived since the last run."""
-    runs = read_table_stream(spark, source_dir, "dag_runs")
-    return append_to_parquet(deadline_label_revisions(runs), sink)
+    """Append the monitor and upstream runs that arrived since the last run."""
+    return append_to_parquet(deadline_runs(read_table_stream(spark, source_dir, "dag_runs")), sink)
 
 
 def run_stream_deadline_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the live labels over every record of ``source_dir`` and return the current labels."""
+    """Read every run record of ``source_dir`` as a stream and return the current labels."""
     sink = fresh_folder(spark, "stream_deadline_status")
-    stream_deadline_status(spark, source_dir, sink).awaitTermination()
-    return current_deadline_labels(spark.read.parquet(sink))
+    return current_deadline_labels(run_to_completion(spark, stream_deadline_status(spark, source_dir, sink), sink))

@@ -101,3 +101,13 @@ def test_jobs_accept_a_table_source(spark, small_dir):
     assert by_source == by_path
     with pytest.raises(ValueError):
         TableSource().read(spark, "district")
+
+
+def test_whole_numbers_with_exponents_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from sparkmart.functions import to_long_or_zero
+
+    texts = {"9.21e18": 9210000000000000000, "1e19": 0, "-1.29e1": -12, "5e-1": 0, "1e400": 0}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", to_long_or_zero(F.col("t"))).collect()} == texts

@@ -100,3 +100,14 @@ def test_summaries_combine_before_the_shuffle(spark, sf_dir, name):
     fn = next(getattr(m, name) for m in (profiles, market, intervals) if hasattr(m, name))
     text = plan_text(fn(spark, sf_dir))
     assert _partial_before_exchange(text, "count")
+
+
+def test_backfill_of_one_date_reads_only_its_range(spark, sf_dir):
+    import datetime as dt
+
+    from sparkmart.plans.intervals import daily_task_totals
+    from sparkmart.sources.tables import read_source
+
+    totals = daily_task_totals(read_source(spark, sf_dir, "task_instances"), [dt.date(2026, 1, 2)])
+    text = spark._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(execution_date" in text and "LessThan(execution_date" in text

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+from sparkmart.plans import market
 from sparkmart.plans.cleaning import australian_cleaning_etl
 from sparkmart.plans.district_copy import district_copy_report
 from sparkmart.plans.market import market_potential_etl
@@ -42,3 +43,16 @@ def test_cleaning_and_copy_stage_parquet(spark, small_dir, scratch_dir):
     assert "geometry" in spark.read.parquet(f"{folder}/extracted.parquet").columns
     assert "geometry" not in spark.read.parquet(f"{folder}/transformed.parquet").columns
     assert "geometry" not in spark.table("etl_airflow.district").columns
+
+
+def test_single_market_jobs_stage_and_load(spark, small_dir, monkeypatch, scratch_dir):
+    monkeypatch.setattr(market, "fresh_folder", lambda spark, job: f"{scratch_dir}/{job}")
+    market.run_favorite_place_extract(spark, small_dir)
+    market.run_data_services_extract(spark, small_dir)
+    staging = f"{scratch_dir}/{market.MARKET_STAGING}"
+    assert _first_line(f"{staging}/favorite_place_extracted").startswith("place_id,title,search_string")
+    assert _first_line(f"{staging}/data_services_extracted").startswith("poi_id,poi_name,category,tags")
+    for job, table in ((market.run_popular_categories, "favorite_place"), (market.run_retail_pois, "data_services")):
+        result = job(spark, small_dir)
+        assert _first_line(f"{staging}/{table}_transformed") == ",".join(result.columns)
+        assert spark.table(f"final_etl_airflow.{table}").count() == result.count() > 0

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from sparkmart.plans.cleaning import clean_properties
 from sparkmart.plans.market import data_services_extract, retail_pois
-from sparkmart.plans.runlog import deadline_status, run_alerts
+from sparkmart.plans.runlog import MONITOR_PREFIX, MONITOR_UPSTREAM_PREFIX, deadline_status, run_alerts
 from sparkmart.sources.tables import read_source
 from sparkmart.streaming.deadlines import current_deadline_labels, stream_deadline_status
 from sparkmart.streaming.jobs import (
@@ -103,6 +103,25 @@ def test_live_deadlines_converge_to_batch_after_restart(spark, sf_dir, scratch_d
     assert rows(live) == rows(deadline_status(read_source(spark, sf_dir, "dag_runs")))
 
 
+def test_live_deadlines_count_records_that_arrive_weeks_late(spark, scratch_dir):
+    start = dt.datetime(2026, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
+    weeks = dt.timedelta(weeks=4)
+    upstream, monitor = MONITOR_UPSTREAM_PREFIX + "1", MONITOR_PREFIX + "1"
+    schema = "dag_id string, run_id string, execution_date timestamp, state string, start_date timestamp, end_date timestamp"
+    arrivals = [
+        [(upstream, "u2", start + weeks, "success", start + weeks, start + weeks)],
+        [(monitor, "m1", start, "running", start, None)],
+        [(upstream, "u1", start, "success", start, start + dt.timedelta(seconds=30))],
+    ]
+    source, sink = f"{scratch_dir}/dag_runs.parquet", f"{scratch_dir}/late"
+    for records in arrivals:
+        spark.createDataFrame(records, schema).write.mode("append").parquet(source)
+        stream_deadline_status(spark, scratch_dir, sink).awaitTermination()
+    live = current_deadline_labels(spark.read.parquet(sink))
+    assert {r["status"] for r in live.collect()} == {"met"}
+    assert rows(live) == rows(deadline_status(spark.read.parquet(source)))
+
+
 def _attempt_file(path, ends):
     import pyarrow as pa
 

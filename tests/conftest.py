@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "district", "demografi", "data_services", "favorite_place", "australian_accident",
-    "australian_property", "australian_population", "dag_runs", "task_instances",
+    "australian_property", "australian_population", "dag_runs", "task_instances", "poi_deliveries",
     "customer", "orders", "events",
 )
 

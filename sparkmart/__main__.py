@@ -14,7 +14,21 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import adhoc, bronze, cleaning, density, district_copy, intervals, market, profiles, runlog
+from .plans import (
+    adhoc,
+    bronze,
+    cleaning,
+    conflation,
+    density,
+    district_copy,
+    feeds,
+    history,
+    intervals,
+    maps,
+    market,
+    profiles,
+    runlog,
+)
 from .session import build_session
 from .sources.files import parquet_sink
 from .sources.tables import read_source
@@ -46,6 +60,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "australian_cleaning_etl": cleaning.run_australian_cleaning_etl,
     "accident_speed_profile": profiles.run_accident_speed_profile,
     "listing_price_by_suburb": profiles.run_listing_price_by_suburb,
+    "listing_price_history": history.run_listing_price_history,
+    "poi_history": history.run_poi_history,
+    "poi_conflation": conflation.run_poi_conflation,
+    "district_market_map": maps.run_district_market_map,
+    "favorite_place_heatmap": maps.run_favorite_place_heatmap,
+    "source_profile": feeds.run_source_profile,
+    "feed_delivery_delay": feeds.run_feed_delivery_delay,
     "district_copy_report": district_copy.run_district_copy_report,
     "bronze_ingest": bronze.run_bronze_ingest,
     "bronze_ingest_manifest": bronze.run_bronze_ingest_manifest,

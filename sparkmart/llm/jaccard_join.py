@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm import words as w
 from sparkmart.llm.links import block_pairs, in_blocks, overlaps, smallest_reachable
-from sparkmart.llm.shared import by_group, connected_components, staged
+from sparkmart.llm.shared import by_group, staged
+from sparkmart.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

@@ -1,4 +1,4 @@
-"""Staged tables, connected components and grouped batches, used by several operators."""
+"""Staged tables and grouped batches, used by several operators."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,33 +34,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); component is the smallest node that links reach.
-
-    Each round takes the smallest label among a node's neighbours and then the label of that label, so
-    the rounds grow with the logarithm of a component's width. Rows stay distributed throughout.
-    """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = staged(both.where("a != b").distinct(), "links")
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    labels = labels.select("node", F.least("node", "component").alias("component"))
-    total = None
-    while True:
-        seen = Observation()
-        weight = F.sum(F.col("component").cast("decimal(38,0)"))
-        labels = staged(labels.observe(seen, weight.alias("total"), F.count(F.lit(1)).alias("rows")), "labels")
-        now = seen.get["total"]
-        if now is None or now == total:
-            return labels
-        total = now
-        near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.least("component", "near").alias("component"))
-        heads = labels.select(F.col("node").alias("head"), F.col("component").alias("beyond"))
-        labels = lower.join(heads, F.col("component") == F.col("head")).select(
-            "node", F.least("component", "beyond").alias("component")
-        )
-
-
 def by_group(
     df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str
 ) -> DataFrame:

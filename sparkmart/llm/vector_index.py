@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.shared import by_group, connected_components, staged
+from sparkmart.llm.shared import by_group, staged
+from sparkmart.operators.components import connected_components
 
 COSINE = 0.98
 #: Vectors, chosen by a hash, from which the codebooks are learned.

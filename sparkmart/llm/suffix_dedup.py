@@ -202,10 +202,16 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     sources = docs.select("doc_id", "text").where("text IS NOT NULL").join(wanted, F.col("doc_id") == F.col("owner"))
     cut = staged(sources.select("text", "parts").mapInArrow(_cut(length), "component long, node long, bytes binary"), "region-texts")
     size = cut.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0)).alias("size")).first()["size"]
-    placed = block_pairs(in_blocks(cut.select("component", "node").distinct(), BLOCK_REGIONS).join(cut, ["component", "node"]))
+    members = in_blocks(cut.select("component", "node").distinct(), BLOCK_REGIONS)
+    # Pairs of blocks stay apart: a region that met its own copy from another pair would count as repeated.
+    members = members.withColumn("apart", F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.lit(0)))
+    placed = block_pairs(members.join(cut, ["component", "node"]))
     place = F.pmod(F.xxhash64("component", "low", "high"), F.lit(size // BLOCK_BYTES + 1)).alias("place")
     runs = by_group(
-        placed.select("component", "node", "bytes", place), ["place"], _sort_block(length), "anchor long, region long, low int, high int"
+        placed.select("component", "node", "bytes", place, "apart", "low", "high"),
+        ["place", "apart", "low", "high"],
+        _sort_block(length),
+        "anchor long, region long, low int, high int",
     )
     whole = texts.where("n > 1").select("anchor", "region", F.lit(0).alias("low"), (F.col("at.last") - F.col("at.first")).alias("high"))
     covered = hits.join(runs.union(whole), ["anchor", "region"])

@@ -32,10 +32,16 @@ SENSITIVE = {
 MIN_LITERAL = 8
 MIN_SCORE = 5.0
 _OPERATOR = re.compile(r"[:=]")
-_NAME = re.compile(r"""([A-Za-z_][\w.-]{0,63})["']?\]?[\x20\t]{0,8}$""")
-_LITERAL = re.compile(r"""(?:[:=]=?|=>)[\x20\t]{0,8}""")
+_NAME = re.compile(r"""([A-Za-z_][\w.-]{0,63})["']?\]?$""")
+_LITERAL = re.compile(r"""(?:[:=]=?|=>)[\x20\t]*+""")
+_INSIDE = r"""[^\n=:"'\[\]<>]"""
+_BRACKETS = rf"[\[<]{_INSIDE}*+[\]>]"
+for _ in range(3):
+    _BRACKETS = rf"[\[<](?:{_INSIDE}|{_BRACKETS})*+[\]>]"
+#: A type between a name and the ``=`` of its declaration, as in ``name: str | None = "value"``.
+_TYPE = re.compile(rf":(?!:)[\x20\t]*+(?:[\w.?&*]|::|{_BRACKETS}|[\x20\t]*+[|&][\x20\t]*+)++[\x20\t]*+(?==(?![=>]))")
 _VALUE = re.compile(r""""([^"\n\\]*)"|'([^'\n\\]*)'|([A-Za-z_][\w.]*)(?![\w+/=-])|([A-Za-z0-9+/_=.~-]+)""")
-_PLUS = re.compile(r"[\x20\t]{0,8}\+[\x20\t]{0,8}")
+_PLUS = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 _FIELDS = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_named long"
 
 
@@ -60,13 +66,22 @@ def known_formats(text: str) -> list[Span]:
 
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[str]]]:
     """(name, literal ranges, other names) of each assignment; a right side may join parts with ``+``."""
+    declared: dict[int, str] = {}
     for operator in _OPERATOR.finditer(text):
-        at = operator.start()
-        if at and text[at - 1] in ":=!<>":
+        at = end = operator.start()
+        owner = declared.pop(at, None)
+        if owner is None and at and text[at - 1] in ":=!<>":
             continue
-        name = _NAME.search(text, max(0, at - 80), at)
+        while end and text[end - 1] in " \t":
+            end -= 1
+        name = _NAME.search(text, max(0, end - 72), end)
+        if name and (typed := _TYPE.match(text, at)):
+            declared[typed.end()] = name[1]
+            continue
+        # What stands before the sign may be a type or, as in ``db: pwd=value``, a name, so both count.
+        owners = [o for o in (owner, name and name[1]) if o]
         sign = _LITERAL.match(text, at)
-        if name is None or sign is None:
+        if not owners or sign is None:
             continue
         literals, names, place = [], [], sign.end()
         while value := _VALUE.match(text, place):
@@ -81,7 +96,8 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[st
                 break
             place = joined.end()
         if literals or names:
-            yield name[1], literals, names
+            for owner in owners:
+                yield owner, literals, names
 
 
 def strength(literal: str) -> float:

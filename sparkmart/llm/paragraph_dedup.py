@@ -29,8 +29,10 @@ BAND_ROWS = 3
 PARAGRAPH_WORDS = 20
 SENTENCE_WORDS = 6
 RUN_WORDS = 25
-#: Bytes of shorter sentences that may lie inside a run.
+#: Bytes of other text that a run may span; they are part of the passage only if they repeat too.
 RUN_GAP = 80
+#: Two bytes between words hold nothing but blanks.
+BLANKS = 2
 BLOCK = 512
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".?")] = True
@@ -44,8 +46,22 @@ def _units(texts: w.Texts, stops: np.ndarray, least: int) -> tuple[w.Words, np.n
     return found, chosen, np.searchsorted(texts.bounds, stops[chosen], side="right") - 1
 
 
+def _gaps(found: w.Words, first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Units followed by a short gap with words, the words in it, and a hash of the gap with both its neighbours."""
+    near = (owner[1:] == owner[:-1]) & (first[1:] > last[:-1]) & (found.starts[first[1:]] - found.ends[last[:-1] - 1] <= RUN_GAP)
+    at = np.flatnonzero(near)
+    if not len(at):
+        return at, at, at
+    around = w.sequence_hash(found.hashes, np.column_stack([first[at], last[at + 1]]).ravel())[::2]
+    return at, first[at + 1] - last[at], around.view(np.int64)
+
+
 def units(docs: DataFrame) -> DataFrame:
-    """Paragraphs, with their band keys, and sentences, without: where each lies and a hash of its words."""
+    """Paragraphs, with their band keys, and sentences, without: where each lies and a hash of its words.
+
+    The shorter sentences between two others are a unit as well. Its hash covers its neighbours, so it
+    repeats only where they do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +87,11 @@ def units(docs: DataFrame) -> DataFrame:
                         keys = w.band_keys(w.signatures(runs, bounds, BANDS * BAND_ROWS), BANDS)[chosen]
                         bands = w.long_lists(keys.ravel(), np.arange(0, keys.size + 1, BANDS))
                     else:
-                        bands = pa.nulls(len(chosen), pa.list_(pa.int64()))
+                        at, n_words, around = _gaps(found, first, last, owner)
+                        begin = texts.bounds[owner[at]]
+                        gaps = [ids[texts.first + owner[at]], found.ends[last[at] - 1] - begin, found.starts[first[at + 1]] - begin]
+                        columns = [np.concatenate(c) for c in zip(columns, [*gaps, n_words, around], strict=True)]
+                        bands = pa.nulls(len(columns[0]), pa.list_(pa.int64()))
                     arrays = [pa.array(c.astype(np.int64, copy=False)) for c in columns]
                     yield pa.RecordBatch.from_arrays([*arrays, bands], [f.split()[0] for f in _UNITS.split(", ")])
 
@@ -126,18 +146,22 @@ def similar_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
 
 
 def _merged(group: pa.Table) -> pa.Table | None:
-    """Join what touches or nearly touches within one document, and leave out runs that are too short."""
+    """Join what touches within one document, and leave out runs that are too short.
+
+    The words of a run are counted across short gaps, but text that does not repeat is in none of its passages.
+    """
     rows = sorted(zip(*(group[c].to_pylist() for c in ("removed", "start", "end", "n_words", "first_doc_id")), strict=True))
-    out: list[list] = []
+    runs: list[list[list]] = []
     for removed, start, end, n_words, first in rows:
-        if out and out[-1][0] == removed and start <= out[-1][2] + RUN_GAP:
-            run = out[-1]
-            run[3] += n_words if start >= run[2] else 0
-            run[3] = max(run[3], n_words)
-            run[2], run[4] = max(run[2], end), min(run[4], first)
+        last = runs[-1][-1] if runs else None
+        if last is None or last[0] != removed or start > last[2] + RUN_GAP:
+            runs.append([[removed, start, end, n_words, first]])
+        elif start > last[2] + BLANKS:
+            runs[-1].append([removed, start, end, n_words, first])
         else:
-            out.append([removed, start, end, n_words, first])
-    out = [run for run in out if run[3] >= RUN_WORDS]
+            last[3] = max(last[3] + (n_words if start >= last[2] else 0), n_words)
+            last[2], last[4] = max(last[2], end), min(last[4], first)
+    out = [passage for run in runs if sum(p[3] for p in run) >= RUN_WORDS for passage in run]
     if not out:
         return None
     removed, start, end, n_words, first = zip(*out, strict=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm import jaccard_join, packing, paragraph_dedup, quality_rules, secret_scan
 from sparkmart.llm.shared import shared_folder
-from sparkmart.llm.vocabulary import chunk_encoder
+from sparkmart.llm.vocabulary import marked_encoder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the texts in training sequences."""
-    return packing.pack_documents(docs, chunk_encoder())
+    return packing.pack_documents(docs, marked_encoder())
 
 
 STAGES = [

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.llm.vocabulary import chunk_encoder
+from sparkmart.llm.vocabulary import marked_encoder
 
 CAPACITY = 2048
 #: Windows that are filled together; what is held in memory is this many sequences and one document.
@@ -167,4 +167,4 @@ def pack_documents(
 
 def training_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents, packed into sequences of at most 2,048 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), chunk_encoder(tokenizers))
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), marked_encoder(tokenizers))

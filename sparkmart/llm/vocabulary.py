@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import struct
 from collections.abc import Callable
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with the tokens added to it, such as the end-of-text mark.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Splits a text into parts that are encoded each on its own; published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a Python worker; beyond that it starts anew.
@@ -78,3 +81,25 @@ def _encoder(path: str) -> Callable[[str], bytes]:
 def chunk_encoder(folder: str | None = None) -> Callable[[], Callable[[str], bytes]]:
     """What makes, inside a task, a function from a text to its ids as little-endian 32-bit numbers."""
     return lambda: _encoder(rank_file(folder))
+
+
+@functools.cache
+def _marked_encoder(folder: str | None) -> Callable[[str], bytes]:
+    path = rank_file(folder)
+    with open(os.path.join(os.path.dirname(path), TOKENIZER_FILE), encoding="utf-8") as file:
+        added = {token["content"]: struct.pack("<I", token["id"]) for token in json.load(file)["added_tokens"]}
+    encode = _encoder(path)
+    if not added:
+        return encode
+    marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
+
+    def marked(text: str) -> bytes:
+        parts = marks.split(text)
+        return b"".join(added[part] if i % 2 else encode(part) for i, part in enumerate(parts))
+
+    return marked
+
+
+def marked_encoder(folder: str | None = None) -> Callable[[], Callable[[str], bytes]]:
+    """Like ``chunk_encoder``, but tokens added to the vocabulary have their own ids wherever a text holds them."""
+    return lambda: _marked_encoder(folder)

@@ -96,7 +96,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _compare(threshold: float):
     def work(group: pa.Table) -> pa.Table | None:
-        """Links between the residents of one block of a cell and the vectors that visit it."""
+        """Links between a block of a cell's residents and a block of the vectors that visit it."""
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy().astype(np.int64)
         resident, cell, own = (group[c].to_numpy(zero_copy_only=False) for c in ("resident", "cell", "own"))
         vectors = scaled(_matrix(group["embedding"]))
@@ -181,13 +181,18 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     lists_at = distinct.columns.index("embedding")
     fields = ", ".join(f"{c} {t}" for c, t in distinct.dtypes)
     met = distinct.mapInArrow(traverse, f"{fields}, own long, cell long, resident boolean")
-    crowds = distinct.mapInArrow(traverse, f"{fields}, own long, cell long, resident boolean").where("resident")
-    crowds = crowds.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = met.join(crowds, ["label", "cell"])
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    block = F.when(F.col("resident"), F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))).otherwise(every)
-    placed = placed.withColumn("block", F.explode(block)).drop("blocks")
-    links = staged(by_group(placed, ["label", "cell", "block"], _compare(cosine), "id long, links long, reached long"), "links")
+    crowds = distinct.mapInArrow(traverse, f"{fields}, own long, cell long, resident boolean").groupBy("label", "cell")
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    crowds = crowds.agg(blocks(F.col("resident")).alias("homes"), blocks(~F.col("resident")).alias("tours"))
+    placed = met.join(crowds.where("homes > 0 AND tours > 0"), ["label", "cell"])
+    # Residents and visitors are both split, and each block of one meets each block of the other.
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    placed = placed.withColumn("home", F.explode(F.when(F.col("resident"), own("homes")).otherwise(every("homes"))))
+    placed = placed.withColumn("tour", F.explode(F.when(F.col("resident"), every("tours")).otherwise(own("tours"))))
+    placed = placed.drop("homes", "tours")
+    keys = ["label", "cell", "home", "tour"]
+    links = staged(by_group(placed, keys, _compare(cosine), "id long, links long, reached long"), "links")
     near = links.groupBy("id").agg(F.sum("links").alias("links"))
     reached = connected_components(links.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     linked = near.join(reached, F.col("id") == F.col("node"), "left").drop("node")

@@ -27,8 +27,8 @@ TOP = 2000
 COVERED_PERCENT = 50
 UNKNOWN_LANGUAGE = "und"
 #: Words of a shard, and bytes of text that are split into words at a time.
-SHARD_WORDS = 1 << 21
-PART_BYTES = 1 << 22
+SHARD_WORDS = 1 << 20
+PART_BYTES = 1 << 20
 #: Bits of the tables of frequent words (4 MB) and pairs (16 MB), and of the blocks that they are built in.
 WORD_BITS, PAIR_BITS, BLOCK_BITS = 25, 27, 18
 

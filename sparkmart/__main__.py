@@ -18,21 +18,28 @@ from .plans import (
     adhoc,
     bronze,
     cleaning,
+    concurrency,
     conflation,
+    deliveries,
     density,
     district_copy,
     feeds,
     history,
+    incidents,
+    inclusions,
     intervals,
     maps,
     market,
+    name_match,
+    nearby,
     profiles,
+    ranking,
     runlog,
 )
 from .session import build_session
 from .sources.files import parquet_sink
 from .sources.tables import read_source
-from .streaming import deadlines, jobs
+from .streaming import deadlines, jobs, live
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "favorite_place_extract": market.run_favorite_place_extract,
@@ -96,6 +103,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_retail_pois_ingest": jobs.run_stream_retail_pois_ingest,
     "stream_run_alerts": jobs.run_stream_run_alerts,
     "stream_deadline_status": deadlines.run_stream_deadline_status,
+    "delivery_version_match": deliveries.run_delivery_version_match,
+    "nearest_retail_pois": nearby.run_nearest_retail_pois,
+    "district_name_match": name_match.run_district_name_match,
+    "peak_concurrency": concurrency.run_peak_concurrency,
+    "failure_incidents": incidents.run_failure_incidents,
+    "column_inclusions": inclusions.run_column_inclusions,
+    "place_popularity_rank": ranking.run_place_popularity_rank,
+    "stream_upstream_readiness": live.run_stream_upstream_readiness,
+    "stream_failure_incidents": live.run_stream_failure_incidents,
 }
 
 

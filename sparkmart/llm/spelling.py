@@ -26,7 +26,7 @@ LEAST_COUNT = 3
 RATIO = 2
 #: Characters of a text that are split into words at a time, and distinct words that a task holds.
 PART = 1 << 20
-HELD = 1 << 18
+HELD = 1 << 17
 #: Most sections of a trie. Each is numbered by one task, in constant memory.
 SECTIONS = 1024
 _SECTION_NODES = 1 << 44

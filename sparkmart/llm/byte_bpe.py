@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from sparkmart.llm.vocabulary import REMEMBERED, SPLIT_PATTERN, Remembered, rank
 
 #: Bytes up to which merges are applied directly.
 LEAF_BYTES = 8
+#: Bytes up to which a window is merged one place at a time.
+DIRECT_BYTES = 128
 _FIELDS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -41,6 +44,8 @@ class BytePairCodec:
 
     def merged(self, data: bytes) -> list[int]:
         """Merge neighbouring parts, lowest id first, until no merge is left."""
+        if len(data) > DIRECT_BYTES:
+            return self._merged_at_once(data)
         parts = [data[i : i + 1] for i in range(len(data))]
         vocabulary = self.vocabulary
         while len(parts) > 1:
@@ -54,6 +59,33 @@ class BytePairCodec:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [vocabulary[p] for p in parts]
 
+    def _merged_at_once(self, data: bytes) -> list[int]:
+        """Like ``merged``, but all places of the lowest id are merged in one step.
+
+        Merges of a new token have higher ids, so none of them could come in between. Long windows only arise where a
+        text repeats itself, and then few ids occur.
+        """
+        ids = np.array([self.vocabulary[bytes([b])] for b in range(256)])[np.frombuffer(data, np.uint8)]
+        ranks: dict[int, int] = {}
+        size = none = len(self.tokens)
+        while len(ids) > 1:
+            kinds, place = np.unique(ids[:-1] * size + ids[1:], return_inverse=True)
+            for kind in kinds.tolist():
+                if kind not in ranks:
+                    ranks[kind] = self.vocabulary.get(self.tokens[kind // size] + self.tokens[kind % size], none)
+            rank = np.array([ranks[kind] for kind in kinds.tolist()])
+            best = rank.min()
+            if best == none:
+                break
+            hits = np.flatnonzero(rank[place] == best)
+            # Of hits that overlap, every second one counts, from the left.
+            starts = np.flatnonzero(np.concatenate([[True], np.diff(hits) > 1]))
+            runs = np.arange(len(hits)) - np.repeat(starts, np.diff(np.append(starts, len(hits))))
+            hits = hits[runs % 2 == 0]
+            ids[hits] = best
+            ids = np.delete(ids, hits + 1)
+        return ids.tolist()
+
     def stable(self, left: int, right: int) -> bool:
         """Whether two tokens side by side are the encoding of their bytes."""
         known = self._stable.get((left, right))
@@ -76,13 +108,14 @@ class BytePairCodec:
             fits_right = after == len(right) or self.stable(window[-1], right[after])
             if fits_left and fits_right:
                 return left[: len(left) - before] + window + right[after:]
-            before, after = before + (not fits_left), after + (not fits_right)
+            before, after = before << (not fits_left), after << (not fits_right)
 
     def reduced(self, data: bytes) -> list[int]:
         """Encode both halves and join them; short pieces are merged directly and remembered."""
         if len(data) > LEAF_BYTES:
             middle = len(data) // 2
-            return self.join(self.reduced(data[:middle]), self.reduced(data[middle:]))
+            left = self.reduced(data[:middle])
+            return self.join(left, left if data[:middle] == data[middle:] else self.reduced(data[middle:]))
         known = self._leaves.get(data)
         if known is None:
             if len(self._leaves) >= REMEMBERED:

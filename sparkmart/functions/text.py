@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType, NumericType
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; surrounding white space is allowed.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Places that an exponent moves the point at most; further, any number is 0 or out of range.
+MOST_PLACES = 10_000
 
 
 def _col(c: Column | str) -> Column:
@@ -44,16 +46,26 @@ def to_long_or_zero(c: Column | str) -> Column:
 
     Without an exponent the integer part is cut from the text itself, so every digit
     is exact and nothing is rounded ('12.7' gives 12, '0.9999999999' gives 0, '-5'
-    gives -5). With an exponent the number is read as a decimal and truncated.
+    gives -5). An exponent moves the point in the text first, so the same holds.
     """
     text = strip_spaces(_col(c).cast("string"))
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)).try_cast("bigint")
-    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
-    has_exponent = text.rlike("[eE]")
-    value = F.when(is_number_text(text), F.when(has_exponent, scaled).otherwise(whole))
-    return F.coalesce(value, F.lit(0).cast("bigint"))
+    whole = F.when(text.rlike("[eE]"), _moved_by_exponent(text, digits)).otherwise(digits)
+    whole = F.concat(sign, F.when(whole == F.lit(""), F.lit("0")).otherwise(whole)).try_cast("bigint")
+    return F.coalesce(F.when(is_number_text(text), whole), F.lit(0).cast("bigint"))
+
+
+def _moved_by_exponent(text: Column, digits: Column) -> Column:
+    """The digits before the point of a number with an exponent, without zeros in front."""
+    every = F.concat(digits, F.regexp_extract(text, r"^[+-]?[0-9]*\.([0-9]*)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    unreadable = F.when(exponent.startswith("-"), F.lit(-MOST_PLACES)).otherwise(F.lit(MOST_PLACES))
+    places = F.coalesce(exponent.try_cast("int"), unreadable)
+    places = F.greatest(F.least(places, F.lit(MOST_PLACES)), F.lit(-MOST_PLACES))
+    point = F.greatest(F.length(digits) + places, F.lit(0))
+    zeros = F.repeat(F.lit("0"), F.greatest(point - F.length(every), F.lit(0)))
+    return F.regexp_replace(F.concat(F.substring(every, F.lit(1), point), zeros), "^0+", "")
 
 
 def to_double_or_zero(c: Column | str) -> Column:

@@ -18,8 +18,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is the smallest node that links reach.
 
-    Each round takes the smallest label among a node's neighbours and then the label of that label, so
-    the rounds grow with the logarithm of a component's width. Rows stay distributed throughout.
+    In each round a node learns the smallest label among its neighbours and passes it on to the node that its own
+    label names, so whole groups move to a smaller label at once. Then it takes the label of its label. A chain of
+    5,000 nodes takes about 13 rounds, whatever their order. Rows stay distributed throughout.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = staged(both.where("a != b").distinct(), "links")
@@ -35,8 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
         total = now
         near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.least("component", "near").alias("component"))
-        heads = labels.select(F.col("node").alias("head"), F.col("component").alias("beyond"))
+        lower = labels.join(near, F.col("node") == F.col("a")).select("node", "component", "near")
+        own = lower.select(F.col("node").alias("head"), F.least("component", "near").alias("beyond"))
+        passed = lower.select(F.col("component").alias("head"), F.col("near").alias("beyond"))
+        heads = own.union(passed).groupBy("head").agg(F.min("beyond").alias("beyond"))
         labels = lower.join(heads, F.col("component") == F.col("head")).select(
-            "node", F.least("component", "beyond").alias("component")
+            "node", F.least("component", "near", "beyond").alias("component")
         )

@@ -22,19 +22,17 @@ COMPARED_TYPES = (StringType, LongType)
 LONG_TEXT = 64
 
 
-def column_values(df: DataFrame, table: str) -> DataFrame:
-    """(type, table_name, column_name, value, rows): each distinct value of each text and bigint column, as text."""
+def column_values(df: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """(column, is_text, value, rows): each distinct value of the columns in ``numbers``, as text, under the column's number."""
     entries = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, COMPARED_TYPES):
-            value = col(field.name).cast("string")
-            short = F.when(F.length(value) > LONG_TEXT, F.concat(F.lit("sha256:"), F.sha2(value, 256))).otherwise(value)
-            name = [F.lit(field.dataType.simpleString()).alias("type"), F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name")]
-            entries.append(F.struct(*name, short.alias("value")))
-    if not entries:
-        return df.sparkSession.createDataFrame([], "type string, table_name string, column_name string, value string, rows long")
+    for name, number in numbers.items():
+        text = isinstance(df.schema[name].dataType, StringType)
+        value = col(name).cast("string")
+        if text:
+            value = F.when(F.length(value) > LONG_TEXT, F.concat(F.lit("sha256:"), F.sha2(value, 256))).otherwise(value)
+        entries.append(F.struct(F.lit(number).alias("column"), F.lit(text).alias("is_text"), value.alias("value")))
     values = df.select(F.inline(F.array(*entries))).where("value IS NOT NULL")
-    return values.groupBy("type", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.groupBy("column", "is_text", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def column_inclusions(spark: SparkSession, source_dir: str, tables: Sequence[str] = COMPARED_TABLES) -> DataFrame:
@@ -43,25 +41,24 @@ def column_inclusions(spark: SparkSession, source_dir: str, tables: Sequence[str
     Each value is shuffled once, to learn the set of columns that hold it. Equal sets are counted together, so pairs of
     columns are formed per set and not per value. NULLs don't count, and a column without values is left out.
     """
-    names = list(dict.fromkeys(tables))
-    values = reduce(DataFrame.union, [column_values(read_source(spark, source_dir, t), t) for t in names])
+    frames = {t: read_source(spark, source_dir, t) for t in tables}
+    columns = [(t, f.name) for t, df in frames.items() for f in df.schema.fields if isinstance(f.dataType, COMPARED_TYPES)]
+    numbered = {t: {name: i for i, (table, name) in enumerate(columns) if table == t} for t in frames}
+    values = reduce(DataFrame.union, [column_values(df, numbered[t]) for t, df in frames.items() if numbered[t]])
     values = staged(values, "column-values")
-    column = F.struct("table_name", "column_name")
-    own = values.groupBy("type", column.alias("ref")).agg(
-        F.count(F.lit(1)).alias("distinct_values"), (F.max("rows") == 1).alias("ref_unique")
+    own = values.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"), (F.max("rows") == 1).alias("ref_unique"))
+    holders = values.groupBy("is_text", "value").agg(F.array_sort(F.collect_list("column")).alias("columns"))
+    sets = holders.groupBy("columns").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sets.select("columns", "n", F.explode("columns").alias("column")).select("n", "column", F.explode("columns").alias("ref"))
+    shared = pairs.where("column <> ref").groupBy("column", "ref").agg(F.sum("n").alias("shared"))
+    names = spark.createDataFrame([(i, *c) for i, c in enumerate(columns)], "column int, table_name string, column_name string")
+    described = own.join(names, "column")
+    theirs = described.select(
+        F.col("column").alias("ref"), F.col("table_name").alias("ref_table"), F.col("column_name").alias("ref_column"), "ref_unique"
     )
-    holders = values.groupBy("type", "value").agg(F.array_sort(F.collect_list(column)).alias("columns"))
-    sets = staged(holders.groupBy("type", "columns").agg(F.count(F.lit(1)).alias("n")), "column-sets")
-    pairs = sets.select("type", "columns", "n", F.explode("columns").alias("of")).select("type", "n", "of", F.explode("columns").alias("ref"))
-    shared = pairs.where("of.table_name <> ref.table_name").groupBy("type", "of", "ref").agg(F.sum("n").alias("shared"))
-    found = shared.join(own.select("type", F.col("ref").alias("of"), "distinct_values"), ["type", "of"]).where("shared = distinct_values")
-    return found.join(own.select("type", "ref", "ref_unique"), ["type", "ref"]).select(
-        "of.table_name",
-        "of.column_name",
-        F.col("ref.table_name").alias("ref_table"),
-        F.col("ref.column_name").alias("ref_column"),
-        "distinct_values",
-        "ref_unique",
+    found = shared.join(described.drop("ref_unique"), "column").where("shared = distinct_values").join(theirs, "ref")
+    return found.where("table_name <> ref_table").select(
+        "table_name", "column_name", "ref_table", "ref_column", "distinct_values", "ref_unique"
     )
 
 

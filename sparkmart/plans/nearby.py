@@ -12,9 +12,11 @@ from .conflation import EARTH_RADIUS_M, distance_m
 from .market import data_services_extract, favorite_place_extract, retail_pois
 
 NEAREST = 5
-#: The grid's largest cell holds the Earth. Each level halves its edge twice, down to about 12 m.
-LEVELS = 10
+#: The grid's largest cell holds the Earth. Each level halves its edge twice, down to about 50 m at most.
+LEVELS = 9
 SPLIT = 4
+#: Points of a cell that needs no further split.
+FEW = 32
 #: Levels with so few cells, wherever the points lie, that each task can hold them all.
 SMALL_LEVELS = 3
 AXES = ("x", "y", "z")
@@ -53,6 +55,13 @@ def _in_space(points: DataFrame) -> DataFrame:
     return points.withColumns({axis: value * EARTH_RADIUS_M for axis, value in values.items()})
 
 
+def _last_level(points: DataFrame) -> int:
+    """The first level whose cells all hold few points, or the last one."""
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), _cube(k).alias("cube")) for k in range(1, LEVELS + 1)])).alias("cell")
+    crowds = points.select(cells).groupBy("cell").count().where(F.col("count") > FEW)
+    return min((crowds.agg(F.max("cell.level")).first()[0] or 0) + 1, LEVELS)
+
+
 def nearest_points(spots: DataFrame, points: DataFrame, n: int = NEAREST) -> DataFrame:
     """(lat, lng, point, distance_m): the ``n`` ``points`` (point, lat, lng) nearest to each of the ``spots`` (lat, lng).
 
@@ -66,20 +75,25 @@ def nearest_points(spots: DataFrame, points: DataFrame, n: int = NEAREST) -> Dat
     # A point with several places is counted at one of them, so that n counted points are n different ones.
     counted = F.row_number().over(Window.partitionBy("point").orderBy("lat", "lng")) == 1
     points = staged(_in_space(points.withColumn("counted", counted.cast("int"))), "points")
-    near = _in_space(spots.distinct()).withColumn("cube", F.array(*[F.lit(0).cast("long")] * 3))
-    for level in range(1, LEVELS + 1):
+    last = _last_level(points)
+    near = staged(_in_space(spots.distinct()), "spots").withColumns({"cube": F.array(*[F.lit(0).cast("long")] * 3), "enough": F.lit(None).cast("double")})
+    for level in range(1, last + 1):
         cells = points.groupBy(_cube(level).alias("cube")).agg(F.sum("counted").alias("held"))
         cells = cells.select(F.transform("cube", lambda c: F.floor(c / SPLIT)).alias("parent"), F.col("cube").alias("part"), "held")
         if level <= SMALL_LEVELS:
             cells = F.broadcast(cells)
         near = near.join(cells, F.col("cube") == F.col("parent")).drop("cube", "parent").withColumnRenamed("part", "cube")
+        near = near.where(F.col("enough").isNull() | (_reach(level, far=False) <= F.col("enough") + SLACK_M))
         by_reach = Window.partitionBy("lat", "lng").orderBy("far")
         near = near.withColumn("far", _reach(level, far=True)).withColumn("within", F.sum("held").over(by_reach))
         enough = F.min(F.when(F.col("within") >= n, F.col("far"))).over(Window.partitionBy("lat", "lng"))
         near = near.withColumn("enough", enough)
-        near = near.where(F.col("enough").isNull() | (_reach(level, far=False) <= F.col("enough") + SLACK_M))
-        near = near.select("lat", "lng", *AXES, "cube")
-    there = points.select("point", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"), _cube(LEVELS).alias("at"))
+        near = near.drop("far", "within", "held")
+        if level > SMALL_LEVELS:
+            # Written down, as Spark would plan all levels anew after each of them.
+            near = staged(near, "near-cells")
+    near = near.where(F.col("enough").isNull() | (_reach(last, far=False) <= F.col("enough") + SLACK_M))
+    there = points.select("point", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"), _cube(last).alias("at"))
     pairs = near.join(there, F.col("cube") == F.col("at"))
     away = distance_m(*[F.col(c) for c in ("lat", "lng", "to_lat", "to_lng")])
     pairs = pairs.groupBy("lat", "lng", "point").agg(F.min(away).alias("distance_m"))

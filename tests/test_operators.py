@@ -97,3 +97,17 @@ def test_timestamp_stamp_is_one_value(spark):
     df = spark.createDataFrame([(i,) for i in range(5)], "i int")
     got = {r["extracted_at"].astimezone(UTC) for r in audit_stamp(df, at).collect()}
     assert got == {at}
+
+
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    import random
+
+    from sparkmart.operators import components
+
+    written, staged = [], components.staged
+    monkeypatch.setattr(components, "staged", lambda df, name: written.append(name) or staged(df, name))
+    chain = random.Random(3).sample(range(5000), 5000)
+    links = [*zip(chain, chain[1:]), (9001, 9000), (9001, 9001)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(5000), 0) | {9000: 9000, 9001: 9000}
+    assert written.count("labels") <= 30

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -29,8 +30,9 @@ def py_long(s):
     if not NUMBER.fullmatch(t):
         return 0
     if "e" in t.lower():
-        v = float(t)
-        return int(v) if math.isfinite(v) and abs(v) < 9.2e18 else 0
+        number = Decimal(t)
+        v = int(number) if number.adjusted() < 20 else INT64
+        return v if -INT64 <= v < INT64 else 0
     m = re.match(r"([+-]?)([0-9]*)", t)
     v = int(m.group(1) + (m.group(2) or "0"))
     return v if -INT64 <= v < INT64 else 0
@@ -63,6 +65,12 @@ def test_long_parser_matches_python(spark, texts):
     assert got == [py_long(t) for t in texts]
 
 
+def test_long_parser_cuts_every_digit(spark):
+    texts = ["12.9999999999999999999e0", "-1.5e1", "0.00123e3", "1e-99999999999", "1e99999999999", "0e5", "9223372036854775807e0", "92233720368547758.08e2"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(to_long_or_zero("s")).collect()] == [12, -15, 1, 0, 0, 0, 2**63 - 1, 0]
+
+
 @SETTINGS
 @given(values)
 def test_double_parser_matches_python(spark, texts):

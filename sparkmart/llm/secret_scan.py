@@ -2,7 +2,8 @@
 
 Besides three fixed patterns, the scan reads assignments in source and configuration syntax
 (``NAME=value``, ``name: value``, ``"name": "value"``, ``name := "a" + other``) as name-literal pairs. A
-name that is assigned another name takes over its literal, so a constant counts by where it ends up.
+name that is assigned another name takes over its literal, so a constant counts by where it ends up. Whole texts are
+read, however long.
 """
 
 from __future__ import annotations
@@ -40,7 +41,14 @@ for _ in range(3):
     _BRACKETS = rf"[\[<](?:{_INSIDE}|{_BRACKETS})*+[\]>]"
 #: A type between a name and the ``=`` of its declaration, as in ``name: str | None = "value"``.
 _TYPE = re.compile(rf":(?!:)[\x20\t]*+(?:[\w.?&*]|::|{_BRACKETS}|[\x20\t]*+[|&][\x20\t]*+)++[\x20\t]*+(?==(?![=>]))")
-_VALUE = re.compile(r""""([^"\n\\]*)"|'([^'\n\\]*)'|([A-Za-z_][\w.]*)(?![\w+/=-])|([A-Za-z0-9+/_=.~-]+)""")
+#: A string with its prefix and quotes, a name, or bare text up to a blank, as configuration files have it.
+_VALUE = re.compile(
+    r"""[rbfuRBFU]{0,2}(?:"{3}((?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\.|'(?!''))*+)'{3}"""
+    r"""|"((?:[^"\n\\]|\\.)*+)"|'((?:[^'\n\\]|\\.)*+)')"""
+    r"""|([A-Za-z_][\w.]*+)(?=[\s+,;()\[\]{}]|$)|([^\s"'`,;()\[\]{}]+)""",
+    re.DOTALL,
+)
+_NAMED = 5
 _PLUS = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 _FIELDS = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_named long"
 
@@ -85,10 +93,10 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[st
             continue
         literals, names, place = [], [], sign.end()
         while value := _VALUE.match(text, place):
-            if value[3] is not None:
-                names.append(value[3])
+            if value[_NAMED] is not None:
+                names.append(value[_NAMED])
                 if text[value.end() : value.end() + 1].isspace() or value.end() == len(text):
-                    literals.append(value.span(3))
+                    literals.append(value.span(_NAMED))
             else:
                 literals.append(value.span(value.lastindex))
             joined = _PLUS.match(text, value.end())
@@ -115,29 +123,45 @@ def sensitivity(name: str) -> float:
 
 
 def named_literals(text: str) -> list[Span]:
-    """Literals whose own strength and most sensitive target name together reach the score."""
+    """Literals whose own strength and most sensitive target name together reach the score.
+
+    A name passes its sensitivity on to the names that it is assigned, wherever in the text their own values stand.
+    """
     if "=" not in text and ":" not in text:
         return []
-    holds: dict[str, set[tuple[int, int]]] = {}
-    score: dict[tuple[int, int], float] = {}
+    holds: dict[str, list[tuple[int, int]]] = {}
+    takes: dict[str, list[str]] = {}
     for name, literals, names in assignments(text):
-        reached = {span for other in names for span in holds.get(other, ())} | set(literals)
-        reached = {span for span in reached if strength(text[span[0] : span[1]]) > 0}
-        holds[name] = reached
-        weight = sensitivity(name)
-        for span in reached:
-            score[span] = max(score.get(span, 0.0), weight)
-    return [
-        Span(start, 3, end)
-        for (start, end), weight in sorted(score.items())
-        if weight and weight + strength(text[start:end]) >= MIN_SCORE
-    ]
+        holds.setdefault(name, []).extend(literals)
+        takes.setdefault(name, []).extend(names)
+    score: dict[tuple[int, int], float] = {}
+    reached: set[str] = set()
+    for weight, name in sorted(((sensitivity(name), name) for name in holds), reverse=True):
+        if not weight:
+            break
+        open_names = [name]
+        while open_names:
+            name = open_names.pop()
+            if name not in reached:
+                reached.add(name)
+                open_names += takes.get(name, ())
+                for span in holds.get(name, ()):
+                    score.setdefault(span, weight)
+    found = []
+    for (start, end), weight in sorted(score.items()):
+        strong = strength(text[start:end])
+        if strong and weight + strong >= MIN_SCORE:
+            found.append(Span(start, 3, end))
+    return found
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
-    """Findings of the known formats, and all findings; a named literal inside a known one isn't repeated."""
+    """Findings of the known formats, and all findings; a named literal inside a known one isn't repeated.
+
+    A literal that goes on after a known format ends is a finding of its own, so that none of it is left.
+    """
     base = known_formats(text)
-    added = [s for s in named_literals(text) if not any(s.start < b.end and b.start < s.end for b in base)]
+    added = [s for s in named_literals(text) if not any(b.start <= s.start and s.end <= b.end for b in base)]
     return base, sorted(base + added)
 
 

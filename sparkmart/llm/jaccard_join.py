@@ -89,9 +89,21 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, first long, second long, bands array<long>")
 
 
+def _own_texts(group: pa.Table) -> np.ndarray:
+    """Which rows hold the text that stands for their id, where rows repeat an id with different texts."""
+    hashes = []
+    for texts in w.chunks(group["text"].combine_chunks()):
+        found = w.words(texts)
+        hashes.append(w.sequence_hash(found.hashes, found.bounds).view(np.int64))
+    return np.concatenate(hashes) == group["first"].to_numpy()
+
+
 def _verify(group: pa.Table) -> pa.Table | None:
     """Links among the texts of one pair of blocks: per text their number, and the smallest id that they reach."""
     ids, start = np.unique(group["id"].to_numpy(), return_index=True)
+    if len(ids) < group.num_rows:
+        group = group.filter(pa.array(_own_texts(group)))
+        ids, start = np.unique(group["id"].to_numpy(), return_index=True)
     group = group.take(pa.array(start))
     blocks, copies = group["block"].to_numpy(), group["copies"].to_numpy()
     low, high = group["low"][0].as_py(), group["high"][0].as_py()
@@ -147,7 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = in_blocks(groups, BLOCK).join(heads, F.col("node") == F.col("id"))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(placed.drop("doc_id"), F.col("doc_id") == F.col("id"))
-    paired = block_pairs(texts.select("id", "text", "copies", "component", "block", "blocks"))
+    paired = block_pairs(texts.select("id", "text", "first", "copies", "component", "block", "blocks"))
     found = staged(by_group(paired, ["component", "low", "high"], _verify, "id long, links long, reached long"), "links")
     near = found.groupBy("id").agg(F.sum("links").alias("links"))
     reached = connected_components(found.select(F.col("id").alias("a"), F.col("reached").alias("b")))
@@ -166,9 +178,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one document of each class, and all rows without an id."""
+    """The rows of ``docs`` without near duplicates: one row of each class, and all rows without an id.
+
+    Of rows that repeat an id, the one whose hash is smallest stays.
+    """
     others = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeated = staged(repeated, "repeated-ids")
+    once = docs.join(others.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns))
+    again = docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti")
+    again = again.groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row")).select("row.*")
+    return once.union(again)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

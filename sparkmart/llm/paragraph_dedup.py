@@ -3,7 +3,8 @@
 A paragraph is a line. MinHash bands bring paragraphs with similar word shingles together, the exact Jaccard
 similarity decides, and connected components of the links say which paragraphs stand for the same passage.
 A passage may also lie inside a longer paragraph; it is then found by its sentences, as a run of sentences
-that another document has too.
+that another document has too. Long sentences are cut at words that their neighbours single out, so parts of them
+match wherever a passage begins or ends.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm import words as w
@@ -29,6 +30,9 @@ BAND_ROWS = 3
 PARAGRAPH_WORDS = 20
 SENTENCE_WORDS = 6
 RUN_WORDS = 25
+#: Sentences with more words are cut where a word has the smallest hash of all words less than this far away.
+LONG_SENTENCE = 18
+CUT_REACH = SENTENCE_WORDS
 #: Bytes of other text that a run may span; they are part of the passage only if they repeat too.
 RUN_GAP = 80
 #: Two bytes between words hold nothing but blanks.
@@ -36,14 +40,33 @@ BLANKS = 2
 BLOCK = 512
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".?")] = True
-_UNITS = "doc_id long, start long, end long, n_words long, words long, bands array<long>"
+_UNITS = "doc_id long, version long, start long, end long, n_words long, words long, bands array<long>"
+
+
+def _version() -> Column:
+    """Tells the texts of rows that repeat an id apart."""
+    return F.xxhash64("text").alias("version")
+
+
+def _cuts(found: w.Words) -> np.ndarray:
+    """Words of long sentences with the smallest hash in their surroundings; the same words give the same cuts."""
+    n, reach = len(found.hashes), CUT_REACH - 1
+    padded = np.full(n + 2 * reach, ~np.uint64(0))
+    padded[reach : reach + n] = found.hashes
+    least = np.ones(n, bool)
+    for k in range(1, reach + 1):
+        # Of equal words in reach of each other, only the first cuts.
+        least &= (found.hashes < padded[reach - k : reach - k + n]) & (found.hashes <= padded[reach + k : reach + k + n])
+    return np.flatnonzero(least & np.repeat(np.diff(found.bounds) > LONG_SENTENCE, np.diff(found.bounds)))
 
 
 def _units(texts: w.Texts, stops: np.ndarray, least: int) -> tuple[w.Words, np.ndarray, np.ndarray]:
     """Words counted between stops, the units with enough of them, and the text that each lies in."""
     found = w.words(texts, stops)
+    if least == SENTENCE_WORDS:
+        found = found._replace(bounds=np.union1d(found.bounds, _cuts(found)))
     chosen = np.flatnonzero(np.diff(found.bounds) >= least)
-    return found, chosen, np.searchsorted(texts.bounds, stops[chosen], side="right") - 1
+    return found, chosen, np.searchsorted(texts.bounds, found.starts[found.bounds[chosen]], side="right") - 1
 
 
 def _gaps(found: w.Words, first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,7 +88,7 @@ def units(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for texts in w.chunks(batch.column(1)):
                 data = texts.data
                 lines = np.union1d(np.flatnonzero(data == 10) + 1, texts.bounds)
@@ -77,6 +100,7 @@ def units(docs: DataFrame) -> DataFrame:
                     first, last = found.bounds[chosen], found.bounds[chosen + 1]
                     columns = [
                         ids[texts.first + owner],
+                        versions[texts.first + owner],
                         found.starts[first] - texts.bounds[owner],
                         found.ends[last - 1] - texts.bounds[owner],
                         last - first,
@@ -88,14 +112,14 @@ def units(docs: DataFrame) -> DataFrame:
                         bands = w.long_lists(keys.ravel(), np.arange(0, keys.size + 1, BANDS))
                     else:
                         at, n_words, around = _gaps(found, first, last, owner)
-                        begin = texts.bounds[owner[at]]
-                        gaps = [ids[texts.first + owner[at]], found.ends[last[at] - 1] - begin, found.starts[first[at + 1]] - begin]
+                        begin, row = texts.bounds[owner[at]], texts.first + owner[at]
+                        gaps = [ids[row], versions[row], found.ends[last[at] - 1] - begin, found.starts[first[at + 1]] - begin]
                         columns = [np.concatenate(c) for c in zip(columns, [*gaps, n_words, around], strict=True)]
                         bands = pa.nulls(len(columns[0]), pa.list_(pa.int64()))
                     arrays = [pa.array(c.astype(np.int64, copy=False)) for c in columns]
                     yield pa.RecordBatch.from_arrays([*arrays, bands], [f.split()[0] for f in _UNITS.split(", ")])
 
-    rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    rows = docs.select("doc_id", "text", _version()).where("doc_id IS NOT NULL AND text IS NOT NULL")
     return rows.mapInArrow(run, _UNITS)
 
 
@@ -136,10 +160,10 @@ def similar_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     banded = paragraphs.select(F.col("words").alias("node"), F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").select("band", "b")
     groups = connected_components(banded.join(met, "band").where("node != b").select(F.col("node").alias("a"), "b"))
-    where = paragraphs.groupBy("words").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
+    where = paragraphs.groupBy("words").agg(F.min(F.struct("doc_id", "version", "start", "end")).alias("at"))
     wanted = where.join(groups, F.col("words") == F.col("node")).select("at.*", "node")
-    lists = wanted.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("node", "start", "end")).alias("ranges"))
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(lists, F.col("doc_id") == F.col("owner"))
+    lists = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("node", "start", "end")).alias("ranges"))
+    texts = docs.select("doc_id", "text", _version()).where("text IS NOT NULL").join(lists, ["doc_id", "version"])
     passages = texts.select("text", "ranges").mapInArrow(_passages, "node long, passage string")
     paired = block_pairs(in_blocks(groups, BLOCK).join(passages, "node"))
     return connected_components(by_group(paired, ["component", "low", "high"], _verify, "a long, b long"))
@@ -165,10 +189,10 @@ def _merged(group: pa.Table) -> pa.Table | None:
     if not out:
         return None
     removed, start, end, n_words, first = zip(*out, strict=True)
-    doc = [group["doc_id"][0].as_py()] * len(out)
-    types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
-    columns = (doc, start, end, removed, first, n_words)
-    names = ("doc_id", "start", "end", "removed", "first_doc_id", "n_words")
+    doc, version = ([group[c][0].as_py()] * len(out) for c in ("doc_id", "version"))
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+    columns = (doc, version, start, end, removed, first, n_words)
+    names = ("doc_id", "version", "start", "end", "removed", "first_doc_id", "n_words")
     return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})
 
 
@@ -177,29 +201,34 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are byte offsets in the UTF-8 text, ``first_doc_id`` is the smallest id that has the
     passage, and ``removed`` is false there and true elsewhere. Paragraphs are the same passage if links of
-    similarity 0.8 or more, over five-word shingles, connect them. Null texts and null ids have no passages;
-    rows that repeat an id count as one document.
+    similarity 0.8 or more, over five-word shingles, connect them. Null texts and null ids have no passages.
+    Rows that repeat an id count as one document, so what only they share is no repeat; ``version``, a hash of
+    the text, says which of their texts a passage lies in.
     """
     found = staged(units(docs), "units")
     paragraphs = found.where("bands IS NOT NULL")
-    sentences = found.where("bands IS NULL").drop("bands")
-    again = sentences.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    equal = sentences.join(staged(again.where("first_doc_id < last").drop("last"), "repeated-sentences"), "words")
+    exact = found.drop("bands")
+    again = exact.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    equal = exact.join(staged(again.where("first_doc_id < last").drop("last"), "repeated-units"), "words")
     near = paragraphs.drop("bands").join(staged(similar_paragraphs(docs, paragraphs), "similar"), F.col("words") == F.col("node"))
     firsts = near.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     similar = near.join(firsts.where("first_doc_id < last"), "component")
-    columns = ["doc_id", "start", "end", "n_words", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")]
+    columns = ["doc_id", "version", "start", "end", "n_words", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")]
     rows = equal.select(*columns).union(similar.select(*columns))
-    schema = "doc_id long, start long, end long, removed boolean, first_doc_id long, n_words long"
-    return by_group(rows, ["doc_id"], _merged, schema)
+    schema = "doc_id long, version long, start long, end long, removed boolean, first_doc_id long, n_words long"
+    return by_group(rows, ["doc_id", "version"], _merged, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id has too; all other columns stay."""
     schema = docs.schema
     place = schema.fieldNames().index("text")
-    spans = repeated_passages(docs).where("removed").groupBy(F.col("doc_id").alias("_owner"))
-    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = repeated_passages(docs).where("removed").groupBy("doc_id", "version")
+    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # One struct holds the row's own columns, and a longer name than any of them the spans, so nothing clashes.
+    name = "_".join(["spans", *schema.fieldNames()])
+    whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in schema.fieldNames())).alias("row"), docs["doc_id"], _version())
+    joined = whole.join(spans, ["doc_id", "version"], "left").select("row.*", F.col("spans").alias(name))
 
     def cut(text: str, ranges: list[dict]) -> str:
         data, parts, done = text.encode(), [], 0
@@ -215,7 +244,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out = batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
             yield out.select(list(range(len(schema))))
 
-    joined = docs.join(spans, docs["doc_id"] == F.col("_owner"), "left").drop("_owner")
     return joined.mapInArrow(run, schema)
 
 

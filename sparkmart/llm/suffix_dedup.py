@@ -217,7 +217,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     covered = hits.join(runs.union(whole), ["anchor", "region"])
     start = (F.col("first") + F.col("low")).alias("start")
     end = (F.col("first") + F.col("high") + length).alias("end")
-    return covered.select("doc_id", F.struct(start, end).alias("range")).groupBy("doc_id").agg(F.collect_list("range").alias("ranges"))
+    return covered.select("doc_id", F.struct(start, end).alias("range")).groupBy("doc_id").agg(F.collect_set("range").alias("ranges"))
 
 
 def _kept(data: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:
@@ -235,8 +235,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the bytes left in ``kept`` and what was removed.
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere else is removed, at all its
-    places. A null text counts as empty. Rows without an id are returned as they are and not compared; rows that
-    repeat an id must repeat its text.
+    places. A null text counts as empty. Every row is a text of its own, also without an id or with the id of
+    another; so a row that occurs twice loses all strings of that length.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,8 +251,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    ranges = repeated_ranges(docs, length).withColumnRenamed("doc_id", "owner")
-    joined = docs.select("doc_id", "text").join(ranges, F.col("doc_id") == F.col("owner"), "left")
+    # Equal keys mean equal rows, which lose the same bytes.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    ranges = repeated_ranges(keyed.select(F.col("key").alias("doc_id"), "text"), length)
+    joined = keyed.join(ranges.withColumnRenamed("doc_id", "key"), "key", "left")
     return joined.select("doc_id", "text", "ranges").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

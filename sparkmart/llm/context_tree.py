@@ -2,8 +2,12 @@
 
 Each byte is eight binary decisions. For every decision a tree of contexts, the bytes before it, holds a
 Krichevsky-Trofimov estimate at each depth, and the weighting mixes the estimates of all depths by how well they
-have coded the training texts. All counts come from the whole corpus, gathered by Spark as counts of
-short byte strings; the depth is the largest whose strings fit into a table of fixed size.
+have coded the training texts.
+
+The model is a table that grows with the corpus: one row per string of a context and its next byte. The tree is
+weighted in layers of two bytes of context. Subtrees of a layer are independent, so tasks work on some each: first
+from the longest contexts up, to weigh them, then back down, to mix the estimates. Texts are scored in parts, each
+joined with the strings that occur in it.
 """
 
 from __future__ import annotations
@@ -14,16 +18,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm import words as w
-from sparkmart.llm.shared import staged
+from sparkmart.llm.shared import by_group, staged
 
 DEPTH = 5
-#: Distinct byte strings, contexts with their next byte, that the model holds.
-MAX_STRINGS = 4_000_000
+#: Bytes of context at which the tree is cut into layers. A subtree holds at most 256**3 strings.
+CUTS = (3, 1, 0)
+#: Strings or nodes that a task weighs at a time, besides those of one subtree.
+PLACE_ROWS = 1 << 18
+#: Bytes of texts that are joined with their strings together; a longer text stands alone.
+PART_BYTES = 1 << 24
 #: Tokens whose counts every task holds; the counts of all others are joined.
 MAX_TOKENS = 1 << 20
 _EDGE = 0xFF
@@ -82,47 +91,148 @@ def _block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def level_log_probability(keys: np.ndarray, counts: np.ndarray, depth: int, level: int) -> np.ndarray:
-    """Log probability, for each string, of the bit at ``level`` of its last byte, given the bits before and the context."""
+class Nodes(NamedTuple):
+    """Contexts with the first bits of a byte, sorted: how often a zero and a one followed, and the weighted log probability."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+
+
+def bit_nodes(keys: np.ndarray, counts: np.ndarray, level: int) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes that decide the bit at ``level`` of each string's last byte, the node of each string, and its bit."""
     byte = keys & U64(255)
     prefix = (U64(1) << U64(level)) | (byte >> U64(8 - level))
     bit = ((byte >> U64(7 - level)) & U64(1)).astype(bool)
-    node = (prefix << U64(8 * depth)) | (keys >> U64(8))
-    order = np.argsort(node, kind="stable")
-    node, bit = node[order], bit[order]
-    weight = counts[order].astype(np.float64)
-    ones, zeros = np.where(bit, weight, 0.0), np.where(bit, 0.0, weight)
-    parents, estimates, ratios, weighted = [], [], [], None
-    for d in range(depth, -1, -1):
-        if d < depth:
-            node = node >> U64(8)
-        fresh = np.concatenate([[True], node[1:] != node[:-1]])
+    node, place = np.unique((prefix << U64(8 * DEPTH)) | (keys >> U64(8)), return_inverse=True)
+    ones = np.bincount(place, np.where(bit, counts, 0), len(node))
+    zeros = np.bincount(place, np.where(bit, 0, counts), len(node))
+    return Nodes(node, zeros, ones, _block(zeros, ones)), place, bit
+
+
+def climb(nodes: Nodes, steps: int) -> tuple[Nodes, list[tuple[np.ndarray, ...]]]:
+    """Shorten the contexts ``steps`` times; also what ``descend`` needs of each step."""
+    passed = []
+    for _ in range(steps):
+        shorter = nodes.node >> U64(8)
+        fresh = np.concatenate([[True], shorter[1:] != shorter[:-1]])
         starts = np.flatnonzero(fresh)
-        parents.append((np.cumsum(fresh) - 1).astype(np.int32))
-        node, ones, zeros = node[starts], np.add.reduceat(ones, starts), np.add.reduceat(zeros, starts)
+        zeros, ones, below = (np.add.reduceat(c, starts) for c in nodes[1:])
         own = _block(zeros, ones)
-        estimates.append((zeros, ones))
-        if weighted is None:
-            weighted = own
-        else:
-            below = np.add.reduceat(weighted, starts)
-            ratios.append(np.exp(np.clip(own - below, -700, 700)))
-            weighted = np.logaddexp(own, below) - math.log(2)
-    place, mixed, seen = np.arange(len(keys)), None, None
-    for d, (parent, (zeros, ones)) in enumerate(zip(parents, estimates, strict=True)):
-        place = parent[place]
-        total = (zeros + ones)[place]
-        here = (np.where(bit, ones[place], zeros[place]) + 0.5) / (total + 1)
-        if mixed is None:
-            mixed = here
-        else:
-            # A context without training texts says nothing, so the next shorter one stands alone.
-            ratio = ratios[d - 1][place]
-            mixed = np.where(seen, (ratio * here + mixed) / (ratio + 1), here)
-        seen = total > 0
-    out = np.empty(len(keys), np.float32)
-    out[order] = np.log(mixed)
-    return out
+        passed.append((np.cumsum(fresh) - 1, zeros, ones, np.exp(np.clip(own - below, -700, 700))))
+        nodes = Nodes(shorter[starts], zeros, ones, np.logaddexp(own, below) - math.log(2))
+    return nodes, passed
+
+
+def descend(passed: list[tuple[np.ndarray, ...]], mixed: np.ndarray) -> np.ndarray:
+    """Mix the estimates of a one from short contexts to long ones.
+
+    The rows of ``mixed`` hold, for each node, what shorter contexts add, the share left to this one and longer
+    ones, and the probability if none of them was seen in training.
+    """
+    for parent, zeros, ones, ratio in reversed(passed):
+        added, share, here = _estimate(mixed, zeros, ones)
+        added, share = added + share * (ratio / (ratio + 1)) * (ones + 0.5) / (zeros + ones + 1), share / (ratio + 1)
+        mixed = np.stack([added, share, here])[:, parent]
+    return mixed
+
+
+def _estimate(mixed: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``mixed`` after contexts without training texts gave up their share, and the probability of a one up to here."""
+    added, share, before = mixed
+    seen = zeros + ones > 0
+    added, share = np.where(seen, added, before), np.where(seen, share, 0.0)
+    return added, share, added + share * (ones + 0.5) / (zeros + ones + 1)
+
+
+_NODES = "node long, zeros double, ones double, weighted double"
+_MIXED = "node long, added double, share double, before double"
+
+
+def _table(schema: str, node: np.ndarray, *values: np.ndarray) -> pa.Table:
+    names = [f.split()[0] for f in schema.split(", ")]
+    return pa.table(dict(zip(names, [node.view(np.int64), *values], strict=True)))
+
+
+def _split(group: pa.Table, column: str) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows of a group that have ``column``, and what the others say about shorter contexts, by node."""
+    own = group[column].is_valid()
+    above = group.filter(pc.invert(own)).sort_by("node")
+    return group.filter(own), above["node"].to_numpy().view(U64), np.stack([above[c].to_numpy() for c in ("added", "share", "before")])
+
+
+def _nodes(group: pa.Table) -> Nodes:
+    group = group.sort_by("node")
+    return Nodes(group["node"].to_numpy().view(U64), *(group[c].to_numpy() for c in ("zeros", "ones", "weighted")))
+
+
+def _weigh_strings(group: pa.Table) -> pa.Table:
+    keys, counts = group["key"].to_numpy().view(U64), group["n"].to_numpy()
+    tops = [climb(bit_nodes(keys, counts, level)[0], DEPTH - CUTS[0])[0] for level in range(8)]
+    return _table(_NODES, *(np.concatenate(c) for c in zip(*tops, strict=True)))
+
+
+def _mix_strings(group: pa.Table) -> pa.Table:
+    own, above, mixed = _split(group, "key")
+    keys, counts = own["key"].to_numpy().view(U64), own["n"].to_numpy()
+    total = np.zeros(len(keys))
+    for level in range(8):
+        nodes, place, bit = bit_nodes(keys, counts, level)
+        top, passed = climb(nodes, DEPTH - CUTS[0])
+        one = _estimate(descend(passed, mixed[:, np.searchsorted(above, top.node)]), nodes.zeros, nodes.ones)[2][place]
+        total += np.log10(np.where(bit, one, 1 - one))
+    return pa.table({"key": own["key"], "weight": total.astype(np.float32)})
+
+
+def _weigh_nodes(steps: int):
+    return lambda group: _table(_NODES, *climb(_nodes(group), steps)[0])
+
+
+def _mix_nodes(steps: int):
+    def work(group: pa.Table) -> pa.Table:
+        own, above, mixed = _split(group, "zeros")
+        nodes = _nodes(own)
+        top, passed = climb(nodes, steps)
+        return _table(_MIXED, nodes.node, *descend(passed, mixed[:, np.searchsorted(above, top.node)]))
+
+    return work
+
+
+def string_weights(counts: DataFrame) -> DataFrame:
+    """(key, weight): the log10 probability of each string's last byte after its context, from (key, n).
+
+    Strings that only other texts hold have a count of 0, which changes no other weight.
+    """
+
+    def placed(df: DataFrame, context: Column, places: int) -> DataFrame:
+        return df.withColumn("place", F.pmod(F.xxhash64(context), F.lit(places)))
+
+    def context(kept: int, depth: int) -> Column:
+        """The ``kept`` nearest bytes of a node's context of ``depth`` bytes."""
+        return F.shiftright("node", 8 * (depth - kept)).bitwiseAND(256**kept - 1)
+
+    def places(df: DataFrame) -> int:
+        return df.count() // PLACE_ROWS + 1
+
+    first = F.shiftright("key", 8 * (DEPTH + 1 - CUTS[0]))
+    n_places = [places(counts)]
+    layers = [staged(by_group(placed(counts, first, n_places[0]), ["place"], _weigh_strings, _NODES), "nodes")]
+    for depth, kept in zip(CUTS[:-2], CUTS[1:-1], strict=True):
+        n_places.append(places(layers[-1]))
+        rows = placed(layers[-1], context(kept, depth), n_places[-1])
+        layers.append(staged(by_group(rows, ["place"], _weigh_nodes(depth - kept), _NODES), "nodes"))
+
+    # The last layer has at most 256 contexts with 255 nodes each. Above it stands the estimate without context.
+    roots = counts.sparkSession.range(1, 256).select(F.col("id").alias("node"), F.lit(0.0).alias("added"), F.lit(1.0).alias("share"), F.lit(0.5).alias("before"))
+    n_places.append(1)
+    mixed = roots
+    for layer, depth, kept, n in reversed(list(zip(layers, CUTS[:-1], CUTS[1:], n_places[1:], strict=True))):
+        rows = placed(layer, context(kept, depth), n).unionByName(placed(mixed, context(kept, kept), n), allowMissingColumns=True)
+        mixed = staged(by_group(rows, ["place"], _mix_nodes(depth - kept), _MIXED), "mixed")
+    above = placed(mixed, context(CUTS[0], CUTS[0]), n_places[0])
+    rows = placed(counts, first, n_places[0]).unionByName(above, allowMissingColumns=True)
+    return by_group(rows, ["place"], _mix_strings, "key long, weight float")
 
 
 class Table(NamedTuple):
@@ -169,93 +279,116 @@ def _tokens(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.bounds[1:], _END_TOKEN), found.bounds + np.arange(len(found.bounds))
 
 
-def _count(split, weigh_held_out: bool):
-    """Count keys per batch: of training texts, and with count 0 of the others if they matter."""
+def _dealt(docs: DataFrame, held_out: Column) -> DataFrame:
+    """The rows, numbered, in parts of neighbours with about ``PART_BYTES`` of text."""
+    fields = "part long, row long, doc_id long, held_out boolean, text string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, rows, size = TaskContext.get().partitionId() << 33, 0, 0
         for batch in batches:
-            training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            keys, counts = [], []
-            for texts in w.chunks(batch.column(0)):
-                own, bounds = split(lowered(texts))
-                weight = np.repeat(training[texts.first : texts.last], np.diff(bounds))
-                if not weigh_held_out:
-                    own, weight = own[weight > 0], weight[weight > 0]
-                own, weight = counted([own], [weight])
-                keys.append(own)
-                counts.append(weight)
-            key, n = counted(keys, counts)
+            if not batch.num_rows:
+                continue
+            sizes = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64))
+            columns = [pa.array(first + sizes // PART_BYTES), pa.array(np.arange(first + rows, first + rows + batch.num_rows)), *batch.columns]
+            rows, size = rows + batch.num_rows, int(sizes[-1])
+            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in fields.split(", ")])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, fields)
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct strings of each part (part, text, held_out), and how often training texts hold them."""
+    keys, counts, last = [], [], None
+
+    def out() -> pa.RecordBatch:
+        key, n = counted(keys, counts)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), last)), pa.array(key.view(np.int64)), pa.array(n)], ["part", "key", "n"])
+
+    for batch in batches:
+        part = batch.column(0).to_numpy()
+        held = batch.column(2).to_numpy(zero_copy_only=False).astype(U64)
+        marks = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
+        for start, end in zip(marks, [*marks[1:], len(part)], strict=True):
+            if keys and part[start] != last:
+                yield out()
+                keys, counts = [], []
+            last = part[start]
+            for texts in w.chunks(batch.column(1).slice(start, end - start)):
+                own, bounds = strings(lowered(texts), DEPTH)
+                # The lowest bit marks held-out texts, so that one sort counts the others.
+                own = np.sort((own << U64(1)) | np.repeat(held[start + texts.first : start + texts.last], np.diff(bounds)))
+                key = own >> U64(1)
+                starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+                keys.append(key[starts])
+                counts.append(np.add.reduceat(1 - (own & U64(1)).astype(np.int64), starts))
+    if keys:
+        yield out()
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_tokens(lowered(texts))[0] for texts in w.chunks(batch.column(0))]
+        if found:
+            key, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return run
-
-
-def _collected(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = df.select("key", "n").toArrow()
-    return table["key"].to_numpy().view(U64), table["n"].to_numpy()
-
-
-def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFrame:
-    """Log10 probabilities of all rows of ``docs`` (doc_id, text) under a model of the rows not held out.
-
-    ``score`` is that of the context tree, for the bytes of the text and its end, and ``code_bits`` the code
-    length per byte. ``base_score`` is that of independent tokens with add-one smoothing. A null text is empty:
-    only its end is scored. Repeated rows are scored each on its own. Tokens are compared by 64-bit hashes.
-    """
-    spark = docs.sparkSession
-    rows = docs.select("doc_id", "text", held_out.alias("held_out"))
-    source = rows.select("text", (~F.col("held_out")).alias("training"))
-
-    parts = source.mapInArrow(_count(lambda t: strings(t, depth), True), "key long, n long")
-    found = staged(parts.groupBy("key").agg(F.sum("n").alias("n")), "strings")
-    while found.count() > MAX_STRINGS and depth > 1:
-        depth -= 1
-        shorter = F.shiftright("key", 16) * 256 + F.col("key").bitwiseAND(255)
-        found = staged(found.groupBy(shorter.alias("key")).agg(F.sum("n").alias("n")), "strings")
-    keys, counts = _collected(found)
-    model = spark.sparkContext.broadcast((keys, counts))
-
-    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for level in batch.column(0).to_pylist():
-                part = level_log_probability(*model.value, depth, level)
-                yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
 
-    total = np.zeros(len(keys), np.float32)
-    if len(keys):
-        for row in spark.range(0, 8, 1, 8).mapInArrow(levels, "part binary").toLocalIterator():
-            total += np.frombuffer(row["part"], np.float32)
-    log10 = spark.sparkContext.broadcast((keys, total / np.float32(math.log(10))))
-
-    tokens = staged(source.mapInArrow(_count(_tokens, False), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "tokens")
+def _frequent(tokens: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Occurrences and kinds of all tokens, and the most frequent ones, at most ``MAX_TOKENS``, with their counts."""
     sizes = tokens.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).collect()
-    n, kinds = sum(r["n"] for r in sizes), sum(r["kinds"] for r in sizes)
     least, held = 63, 0
     for r in sorted(sizes, key=lambda r: -r["size"]):
         held += r["kinds"]
         if held > MAX_TOKENS:
             break
         least = r["size"]
-    frequent = spark.sparkContext.broadcast(_collected(tokens.where(F.col("n") >= 2**least)))
-    smoothed = n + kinds + 1
+    table = tokens.where(F.col("n") >= 2**least).select("key", "n").toArrow()
+    return sum(r["n"] for r in sizes), sum(r["kinds"] for r in sizes), table["key"].to_numpy().view(U64), table["n"].to_numpy()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings_held, tokens_held = Table.of(*log10.value), Table.of(*frequent.value)
-        serial = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for texts in w.chunks(batch.column(1)):
+
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    """Log10 probabilities of all rows of ``docs`` (doc_id, text) under a model of the rows not held out.
+
+    ``score`` is that of the context tree, for the bytes of the text and its end, and ``code_bits`` the code
+    length per byte. ``base_score`` is that of independent tokens with add-one smoothing. A null text is empty:
+    only its end is scored. Repeated rows are scored each on its own. Very long texts are scored whole, each in a
+    part of its own. Tokens are compared by 64-bit hashes.
+    """
+    rows = staged(_dealt(docs, held_out), "parts")
+    found = staged(rows.select("part", "text", "held_out").mapInArrow(_count_strings, "part long, key long, n long"), "part-strings")
+    weights = string_weights(staged(found.groupBy("key").agg(F.sum("n").alias("n")), "strings"))
+
+    training = rows.where("NOT held_out").select("text")
+    tokens = staged(training.mapInArrow(_count_tokens, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "tokens")
+    n, kinds, *known_tokens = _frequent(tokens)
+    frequent = docs.sparkSession.sparkContext.broadcast(known_tokens)
+    smoothed = n + kinds + 1
+    fields = (
+        "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
+        "n_strings long, rare array<long>"
+    )
+    tables: list[Table] = []
+
+    def score(group: pa.Table) -> pa.Table | None:
+        if not tables:
+            tables.append(Table.of(*frequent.value))
+        is_text = group["row"].is_valid()
+        held = group.filter(pc.invert(is_text))
+        strings_held = Table.of(held["key"].to_numpy().view(U64), held["weight"].to_numpy())
+        group = group.filter(is_text).select(["row", "doc_id", "held_out", "text"]).combine_chunks()
+        out = []
+        for column in group["text"].chunks:
+            for texts in w.chunks(column):
                 texts = lowered(texts)
-                own, bounds = strings(texts, depth)
+                own, bounds = strings(texts, DEPTH)
                 probability = np.add.reduceat(strings_held.find(own)[0].astype(np.float64), bounds[:-1])
                 own, starts = _tokens(texts)
-                count, known = tokens_held.find(own)
+                count, known = tables[0].find(own)
                 base = np.add.reduceat(np.where(known, np.log10((count + 1) / smoothed), 0), starts[:-1])
                 rare = np.flatnonzero(~known)
-                size = texts.last - texts.first
                 columns = [
-                    pa.array(np.arange(serial, serial + size)),
-                    batch.column(0).slice(texts.first, size),
-                    batch.column(2).slice(texts.first, size),
+                    *(group[c].slice(texts.first, texts.last - texts.first).combine_chunks() for c in ("row", "doc_id", "held_out")),
                     pa.array(np.diff(starts)),
                     pa.array(np.add.reduceat(known.astype(np.int64), starts[:-1])),
                     pa.array(base),
@@ -263,14 +396,11 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFr
                     pa.array(np.diff(bounds)),
                     w.long_lists(own[rare].view(np.int64), np.searchsorted(rare, starts)),
                 ]
-                serial += size
-                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in fields.split(", ")])
+                out.append(pa.table(columns, [f.split()[0] for f in fields.split(", ")]))
+        return pa.concat_tables(out) if out else None
 
-    fields = (
-        "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
-        "n_strings long, rare array<long>"
-    )
-    scored = staged(rows.mapInArrow(score, fields), "scored")
+    parts = rows.unionByName(found.select("part", "key").join(weights, "key"), allowMissingColumns=True)
+    scored = staged(by_group(parts, ["part"], score, fields), "scored")
     rest = scored.select("row", F.explode("rare").alias("key")).join(tokens, "key", "left")
     rest = rest.groupBy(F.col("row").alias("of")).agg(
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smoothed)))).alias("more"), F.count("n").alias("more_known")

@@ -32,7 +32,7 @@ CUTS = (3, 1, 0)
 #: Strings or nodes that a task weighs at a time, besides those of one subtree.
 PLACE_ROWS = 1 << 18
 #: Bytes of texts that are joined with their strings together; a longer text stands alone.
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 25
 #: Tokens whose counts every task holds; the counts of all others are joined.
 MAX_TOKENS = 1 << 20
 _EDGE = 0xFF
@@ -373,10 +373,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(group: pa.Table) -> pa.Table | None:
         if not tables:
             tables.append(Table.of(*frequent.value))
-        is_text = group["row"].is_valid()
-        held = group.filter(pc.invert(is_text))
+        is_text = group["doc"].is_valid()
+        held = group.select(["key", "weight"]).filter(pc.invert(is_text))
         strings_held = Table.of(held["key"].to_numpy().view(U64), held["weight"].to_numpy())
-        group = group.filter(is_text).select(["row", "doc_id", "held_out", "text"]).combine_chunks()
+        group = pa.Table.from_struct_array(group["doc"].filter(is_text)).combine_chunks()
         out = []
         for column in group["text"].chunks:
             for texts in w.chunks(column):
@@ -399,7 +399,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 out.append(pa.table(columns, [f.split()[0] for f in fields.split(", ")]))
         return pa.concat_tables(out) if out else None
 
-    parts = rows.unionByName(found.select("part", "key").join(weights, "key"), allowMissingColumns=True)
+    # Most rows are strings, so a text's columns are one struct, which takes little room where it is missing.
+    whole = rows.select("part", F.struct("row", "doc_id", "held_out", "text").alias("doc"))
+    parts = found.select("part", "key").join(weights, "key").unionByName(whole, allowMissingColumns=True)
     scored = staged(by_group(parts, ["part"], score, fields), "scored")
     rest = scored.select("row", F.explode("rare").alias("key")).join(tokens, "key", "left")
     rest = rest.groupBy(F.col("row").alias("of")).agg(

@@ -182,7 +182,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat an id, the one whose hash is smallest stays.
     """
-    others = near_duplicates(docs).where("NOT kept").select("doc_id")
+    others = staged(near_duplicates(docs).where("NOT kept").select("doc_id"), "other-copies")
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
     repeated = staged(repeated, "repeated-ids")
     once = docs.join(others.union(repeated), "doc_id", "left_anti").select(*docs.columns)

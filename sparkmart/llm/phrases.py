@@ -59,7 +59,8 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[w.Texts, w.Words, np.ndarray,
     The same word of two languages has two ids.
     """
     marks = [w.spans_hash(t.data, t.bounds[:-1], t.bounds[1:]) for t in w.chunks(batch.column(0))]
-    marks = np.concatenate([*marks, np.zeros(0, np.uint64)])
+    # Mixed once more than words, so that "de" in English and "en" in German differ.
+    marks = w.mix(np.concatenate([*marks, np.zeros(0, np.uint64)]))
     ended = True
     for texts in w.chunks(batch.column(1), PART_BYTES):
         for part, continued in _parts(texts):

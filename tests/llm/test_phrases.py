@@ -56,6 +56,12 @@ def test_collocations_equal_plain_counts(spark):
     assert sorted(map(tuple, phrases.collocations(docs, 4).collect())) == plain_collocations(rows, 4)
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [("en", "casa de campo, en de"), ("de", "casa en campo, de en"), ("und", "en und de"), (None, "de und en")] * 6
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, phrases.collocations(docs, 4).collect())) == plain_collocations(rows, 4)
+
+
 def test_parts_of_a_long_text_lose_no_word_and_no_piece():
     rows = made_up_rows(2, 60)
     text = " ".join(t or "" for _, t in rows) * 3

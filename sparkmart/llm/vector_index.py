@@ -3,7 +3,10 @@
 Vectors are scaled to length one and cut in halves. Each half has a codebook of its own, and the pairs of
 nearest codewords form a grid of cells. A search visits the cells around a vector in the order of a lower
 bound on the distance to anything in them, and stops where that bound passes the search radius, so it
-reaches every vector within the radius. What it meets is verified by the exact cosine.
+reaches every vector within the radius.
+
+Only a sketch of 16 bytes goes to each visited cell. Sketches never lie farther apart than their vectors, but for
+rounding, so they show which vectors may have a near one in a cell. Those follow whole and are compared by the exact cosine.
 """
 
 from __future__ import annotations
@@ -21,11 +24,14 @@ from sparkmart.operators.components import connected_components
 COSINE = 0.98
 #: Vectors, chosen by a hash, from which the codebooks are learned.
 SAMPLE_ROWS = 20_000
-#: Codewords per half: about one cell for so many vectors, within bounds.
-ROWS_PER_CELL = 40
+#: Codewords per half: about one cell for so many vectors, within bounds. Comparing sketches costs less than sending
+#: them to more cells.
+ROWS_PER_CELL = 20_000
 CODEWORDS = (4, 128)
-#: Vectors of a cell that one task compares with as many others.
-BLOCK = 1024
+#: Vectors of a cell that one task compares with as many others, and how many of them at a time.
+BLOCK, CHUNK = 8192, 512
+#: Directions of a sketch, a byte each, and the steps from 0 to 1 in each of them.
+SKETCH, STEPS = 16, 127
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -94,22 +100,74 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def directions(sample: np.ndarray) -> np.ndarray:
+    """The orthogonal directions in which a sample spreads most, as columns; columns of zeros if there are too few."""
+    found = np.linalg.eigh(sample.T @ sample)[1][:, ::-1][:, :SKETCH]
+    return np.pad(found, ((0, 0), (0, SKETCH - found.shape[1])))
+
+
+def sketches(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Where vectors of length one lie along each axis, in whole steps."""
+    return np.rint(vectors @ axes * STEPS).astype(np.int8)
+
+
+def _meet(radius: float):
+    # Each of two sketches is off by half a step along each axis.
+    limit = (STEPS * np.sqrt(radius) + np.sqrt(SKETCH)) ** 2 + 1
+
+    def work(group: pa.Table) -> pa.Table | None:
+        """Residents and visitors of a cell that have a counterpart with a near sketch."""
+        ids, low, high = (group[c].to_numpy() for c in ("id", "low", "high"))
+        resident, inside = (group[c].to_numpy(zero_copy_only=False) for c in ("resident", "inside"))
+        codes = np.column_stack([low, high]).view(np.int8).astype(np.float32)
+        half, one = (codes**2).sum(axis=1) / 2, np.ones(len(codes), np.float32)
+        # The product of a row of each is minus half the squared distance; all numbers are small enough to be exact.
+        left, right = np.column_stack([codes, -half, one]), np.column_stack([codes, one, -half])
+        here, guests = np.flatnonzero(resident), np.flatnonzero(~resident)
+        met = np.zeros(len(ids), bool)
+        for first in range(0, len(guests) if len(here) else 0, CHUNK):
+            some = guests[first : first + CHUNK]
+            near = left[some] @ right[here].T >= -limit / 2
+            own = np.flatnonzero(inside[some])
+            near[own] &= ids[some[own]][:, None] < ids[here]
+            met[some] = near.any(axis=1)
+            met[here] |= near.any(axis=0)
+        return group.select(["label", "id", "cell", "resident", "inside"]).filter(pa.array(met)) if met.any() else None
+
+    return work
+
+
+def _in_blocks(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``rows`` of cells, dealt into groups (label, cell, home, tour) of bounded size; ``crowds`` has the same residents and visitors.
+
+    Residents and visitors are both split, and each block of one meets each block of the other.
+    """
+    blocks = lambda some: F.ceil(F.count_if(some) / BLOCK).cast("int")
+    crowds = crowds.groupBy("label", "cell").agg(blocks(F.col("resident")).alias("homes"), blocks(~F.col("resident")).alias("tours"))
+    rows = rows.join(crowds.where("homes > 0 AND tours > 0"), ["label", "cell"])
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    rows = rows.withColumn("home", F.explode(F.when(F.col("resident"), own("homes")).otherwise(every("homes"))))
+    rows = rows.withColumn("tour", F.explode(F.when(F.col("resident"), every("tours")).otherwise(own("tours"))))
+    return rows.drop("homes", "tours")
+
+
 def _compare(threshold: float):
     def work(group: pa.Table) -> pa.Table | None:
         """Links between a block of a cell's residents and a block of the vectors that visit it."""
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy().astype(np.int64)
-        resident, cell, own = (group[c].to_numpy(zero_copy_only=False) for c in ("resident", "cell", "own"))
+        resident, inside = (group[c].to_numpy(zero_copy_only=False) for c in ("resident", "inside"))
         vectors = scaled(_matrix(group["embedding"]))
         here = np.flatnonzero(resident)
         out = []
-        for first in range(0, len(ids), BLOCK):
-            guests = np.arange(first, min(first + BLOCK, len(ids)))
+        for first in range(0, len(ids), CHUNK):
+            guests = np.arange(first, min(first + CHUNK, len(ids)))
             guests = guests[~resident[guests]]
             if not len(guests) or not len(here):
                 continue
             linked = vectors[guests] @ vectors[here].T >= threshold
             # A pair in one cell would meet twice, so only the smaller id visits there.
-            linked &= (own[guests] != cell[guests])[:, None] | (ids[guests][:, None] < ids[here][None, :])
+            linked &= ~inside[guests][:, None] | (ids[guests][:, None] < ids[here][None, :])
             rows, columns = linked.any(axis=1), linked.any(axis=0)
             if not rows.any():
                 continue
@@ -144,10 +202,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     dims = sorted({len(v) for v in found})
     few, many = CODEWORDS
     words = int(np.clip(np.sqrt(size / ROWS_PER_CELL), few, many))
-    books = {}
+    books, axes = {}, {}
     for dim in dims:
         sample = scaled(np.array([v for v in found if len(v) == dim]))
         books[dim] = tuple(codebook(half, words) for half in np.split(sample, [dim // 2], axis=1))
+        axes[dim] = directions(sample)
     radius = 2 - 2 * cosine + 1e-9
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +215,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             lengths = np.diff(lists.offsets.to_numpy())
             for dim in np.unique(lengths).tolist():
                 part = batch.take(pa.array(np.flatnonzero(lengths == dim)))
-                halves = np.split(scaled(_matrix(pa.chunked_array([part.column(lists_at)]))), [dim // 2], axis=1)
+                whole = scaled(_matrix(pa.chunked_array([part.column(part.schema.get_field_index("embedding"))])))
+                codes = sketches(whole, axes.get(dim, np.eye(dim, SKETCH))).view(np.int64)
+                halves = np.split(whole, [dim // 2], axis=1)
                 # Dimensions that the sample lacks have a single cell.
                 (one, first), (two, second) = (
                     bounds(half, book) for half, book in zip(halves, books.get(dim, [np.zeros((1, h.shape[1])) for h in halves]), strict=True)
@@ -174,24 +235,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                     place, cells = np.concatenate(place), np.concatenate(cells)
                     resident = np.zeros(len(place), bool)
                     resident[np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))] = True
-                    out = part.take(pa.array(place))
-                    more = [pa.array(own[place]), pa.array(cells), pa.array(resident)]
-                    yield pa.RecordBatch.from_arrays([*out.columns, *more], [*out.schema.names, "own", "cell", "resident"])
-
-    lists_at = distinct.columns.index("embedding")
-    fields = ", ".join(f"{c} {t}" for c, t in distinct.dtypes)
-    met = distinct.mapInArrow(traverse, f"{fields}, own long, cell long, resident boolean")
-    crowds = distinct.mapInArrow(traverse, f"{fields}, own long, cell long, resident boolean").groupBy("label", "cell")
-    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
-    crowds = crowds.agg(blocks(F.col("resident")).alias("homes"), blocks(~F.col("resident")).alias("tours"))
-    placed = met.join(crowds.where("homes > 0 AND tours > 0"), ["label", "cell"])
-    # Residents and visitors are both split, and each block of one meets each block of the other.
-    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    placed = placed.withColumn("home", F.explode(F.when(F.col("resident"), own("homes")).otherwise(every("homes"))))
-    placed = placed.withColumn("tour", F.explode(F.when(F.col("resident"), every("tours")).otherwise(own("tours"))))
-    placed = placed.drop("homes", "tours")
+                    known = part.select(["label", "id"]).take(pa.array(place))
+                    more = [cells, resident, ~resident & (cells == own[place]), codes[place, 0], codes[place, 1]]
+                    yield pa.RecordBatch.from_arrays([*known.columns, *map(pa.array, more)], ["label", "id", *fields])
+
+    fields = {"cell": "long", "resident": "boolean", "inside": "boolean", "low": "long", "high": "long"}
+    kind = f"label {dict(distinct.dtypes)['label']}, id long"
+    visits = lambda: distinct.select("label", "id", "embedding").mapInArrow(traverse, ", ".join([kind, *map(" ".join, fields.items())]))
     keys = ["label", "cell", "home", "tour"]
+    met = by_group(_in_blocks(visits(), visits()), keys, _meet(radius), f"{kind}, cell long, resident boolean, inside boolean")
+    met = staged(met.distinct(), "meetings")
+    placed = _in_blocks(met.join(distinct.select("id", "copies", "embedding"), "id"), met)
     links = staged(by_group(placed, keys, _compare(cosine), "id long, links long, reached long"), "links")
     near = links.groupBy("id").agg(F.sum("links").alias("links"))
     reached = connected_components(links.select(F.col("id").alias("a"), F.col("reached").alias("b")))

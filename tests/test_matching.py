@@ -99,6 +99,34 @@ def test_nearest_points_beside_a_crowd_and_across_the_date_line(spark):
     assert sorted(spark_rows(found)) == sorted(expected)
 
 
+def test_spots_search_few_groups_of_points(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "LAYOUT_SHARE", 1)
+    monkeypatch.setattr(nearby, "GROUP_ROWS", 60)
+    searched = []
+
+    def staged_and_counted(df, name):
+        out = staged(df, name)
+        searched.extend(out.select(F.size("others")).collect() if name == "own-groups" else [])
+        return out
+
+    staged = nearby.staged
+    monkeypatch.setattr(nearby, "staged", staged_and_counted)
+    rng = random.Random(8)
+    place = lambda: rng.choice([(rng.uniform(-8, -6), rng.uniform(110, 114)), (rng.gauss(-7, 0.01), rng.gauss(112, 0.01))])
+    points = [(rng.randrange(500), *place()) for _ in range(600)]
+    spots = [place() for _ in range(300)] + [(60.0, -70.0)]
+    expected = []
+    for spot in spots:
+        away = defaultdict(lambda: math.inf)
+        for point, lat, lng in points:
+            away[point] = min(away[point], metres(spot, (lat, lng)))
+        expected += [(*spot, p, round(d, 3)) for p, d in sorted(away.items(), key=lambda x: (x[1], x[0]))[:5]]
+    frames = spark.createDataFrame(spots, "lat double, lng double"), spark.createDataFrame(points, "point long, lat double, lng double")
+    found = nearby.nearest_points(*frames).withColumn("distance_m", F.round("distance_m", 3))
+    assert sorted(spark_rows(found)) == sorted(expected)
+    assert len(searched) == len(spots) and 0 < sum(r[0] for r in searched) < 5 * len(spots)
+
+
 def test_column_inclusions(spark, scratch_dir):
     tables = {
         "users": ([(1, "a", None), (2, "b", None), (3, "", None)], "id long, code string, none string"),

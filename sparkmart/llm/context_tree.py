@@ -243,7 +243,7 @@ class Table(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
-        bits = max(4, int(2 * len(keys)).bit_length())
+        bits = max(4, (3 * len(keys) // 2).bit_length())
         out = cls(np.full(1 << bits, ~U64(0)), np.zeros(1 << bits, values.dtype))
         place, left = out._first(keys), np.arange(len(keys))
         while len(left):
@@ -322,6 +322,10 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
                 keys.append(key[starts])
                 counts.append(np.add.reduceat(1 - (own & U64(1)).astype(np.int64), starts))
+                # Each sum is merged with those before it that are no larger, so little is held twice.
+                while len(keys) > 1 and len(keys[-2]) <= 2 * len(keys[-1]):
+                    key, n = counted(keys[-2:], counts[-2:])
+                    keys[-2:], counts[-2:] = [key], [n]
     if keys:
         yield out()
 
@@ -374,9 +378,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         if not tables:
             tables.append(Table.of(*frequent.value))
         is_text = group["doc"].is_valid()
-        held = group.select(["key", "weight"]).filter(pc.invert(is_text))
-        strings_held = Table.of(held["key"].to_numpy().view(U64), held["weight"].to_numpy())
+        is_string = pc.invert(is_text)
+        key, weight = (group[c].filter(is_string).to_numpy() for c in ("key", "weight"))
+        # The rows of strings take more room than the texts; they are freed before the table is built.
         group = pa.Table.from_struct_array(group["doc"].filter(is_text)).combine_chunks()
+        strings_held = Table.of(key.view(U64), weight)
+        del key, weight
         out = []
         for column in group["text"].chunks:
             for texts in w.chunks(column):

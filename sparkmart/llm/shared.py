@@ -39,9 +39,15 @@ def by_group(
 ) -> DataFrame:
     """Apply ``work`` to the rows of each key, many keys to a task, without a call to Python per key.
 
-    Rows are shuffled and sorted by the keys; a task holds one group and one batch at a time.
+    Rows are shuffled and sorted by the keys; a task holds one group and one batch at a time. ``work`` alone holds its
+    group, so it can free what it has read.
     """
 
+    def whole(held: list[pa.RecordBatch]) -> pa.Table:
+        group = pa.Table.from_batches(held)
+        held.clear()
+        return group
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         last = None
@@ -60,12 +66,11 @@ def by_group(
                     continue
                 key = tuple(c[start].as_py() for c in columns)
                 if held and key != last:
-                    if (out := work(pa.Table.from_batches(held))) is not None:
+                    if (out := work(whole(held))) is not None:
                         yield from out.to_batches()
-                    held = []
                 last = key
                 held.append(batch.slice(start, end - start))
-        if held and (out := work(pa.Table.from_batches(held))) is not None:
+        if held and (out := work(whole(held))) is not None:
             yield from out.to_batches()
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

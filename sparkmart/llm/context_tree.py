@@ -7,7 +7,7 @@ have coded the training texts.
 The model is a table that grows with the corpus: one row per string of a context and its next byte. The tree is
 weighted in layers of two bytes of context. Subtrees of a layer are independent, so tasks work on some each: first
 from the longest contexts up, to weigh them, then back down, to mix the estimates. Texts are scored in parts, each
-joined with the strings that occur in it.
+joined with the strings that occur in it: a task holds the strings of one part and reads the texts in batches.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ CUTS = (3, 1, 0)
 PLACE_ROWS = 1 << 18
 #: Bytes of texts that are joined with their strings together; a longer text stands alone.
 PART_BYTES = 1 << 25
+#: Bytes of texts that a task works on at a time, in arrays of many times that size; a longer text stands alone.
+CHUNK_BYTES = 1 << 18
 #: Tokens whose counts every task holds; the counts of all others are joined.
 MAX_TOKENS = 1 << 20
 _EDGE = 0xFF
@@ -77,6 +79,15 @@ def counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return joined[starts], np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else np.zeros(0, np.int64)
 
 
+def _add(keys: list[np.ndarray], counts: list[np.ndarray], key: np.ndarray, n: np.ndarray) -> None:
+    """Add distinct keys and their counts. They are merged with those before that are no larger, so little is held twice."""
+    keys.append(key)
+    counts.append(n)
+    while len(keys) > 1 and len(keys[-2]) <= 2 * len(keys[-1]):
+        key, n = counted(keys[-2:], counts[-2:])
+        keys[-2:], counts[-2:] = [key], [n]
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series after five steps up."""
     step = np.log(x)
@@ -297,6 +308,12 @@ def _dealt(docs: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(run, fields)
 
 
+def _runs(part: np.ndarray) -> list[tuple[int, int]]:
+    """Where each run of equal numbers begins and ends."""
+    marks = (np.flatnonzero(part[1:] != part[:-1]) + 1).tolist()
+    return list(zip([0, *marks], [*marks, len(part)], strict=True)) if len(part) else []
+
+
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct strings of each part (part, text, held_out), and how often training texts hold them."""
     keys, counts, last = [], [], None
@@ -308,33 +325,29 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         part = batch.column(0).to_numpy()
         held = batch.column(2).to_numpy(zero_copy_only=False).astype(U64)
-        marks = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
-        for start, end in zip(marks, [*marks[1:], len(part)], strict=True):
+        for start, end in _runs(part):
             if keys and part[start] != last:
                 yield out()
                 keys, counts = [], []
             last = part[start]
-            for texts in w.chunks(batch.column(1).slice(start, end - start)):
+            for texts in w.chunks(batch.column(1).slice(start, end - start), CHUNK_BYTES):
                 own, bounds = strings(lowered(texts), DEPTH)
                 # The lowest bit marks held-out texts, so that one sort counts the others.
                 own = np.sort((own << U64(1)) | np.repeat(held[start + texts.first : start + texts.last], np.diff(bounds)))
                 key = own >> U64(1)
                 starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-                keys.append(key[starts])
-                counts.append(np.add.reduceat(1 - (own & U64(1)).astype(np.int64), starts))
-                # Each sum is merged with those before it that are no larger, so little is held twice.
-                while len(keys) > 1 and len(keys[-2]) <= 2 * len(keys[-1]):
-                    key, n = counted(keys[-2:], counts[-2:])
-                    keys[-2:], counts[-2:] = [key], [n]
+                _add(keys, counts, key[starts], np.add.reduceat(1 - (own & U64(1)).astype(np.int64), starts))
     if keys:
         yield out()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_tokens(lowered(texts))[0] for texts in w.chunks(batch.column(0))]
-        if found:
-            key, n = np.unique(np.concatenate(found), return_counts=True)
+        keys, counts = [], []
+        for texts in w.chunks(batch.column(0), CHUNK_BYTES):
+            _add(keys, counts, *np.unique(_tokens(lowered(texts))[0], return_counts=True))
+        if keys:
+            key, n = counted(keys, counts)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
@@ -351,6 +364,57 @@ def _frequent(tokens: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
     return sum(r["n"] for r in sizes), sum(r["kinds"] for r in sizes), table["key"].to_numpy().view(U64), table["n"].to_numpy()
 
 
+_SCORED = (
+    "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
+    "n_strings long, rare array<long>"
+)
+
+
+def _score_parts(batches: Iterator[pa.RecordBatch], tokens: Table, smoothed: int) -> Iterator[pa.RecordBatch]:
+    """Score the texts of each part, from rows (part, key, weight, doc) that bring its strings before its texts.
+
+    Texts are scored as they come, so no more than one batch of them is held.
+    """
+    keys, weights, last, held = [], [], None, None
+    for batch in batches:
+        part = batch.column(0).to_numpy()
+        for start, end in _runs(part):
+            if part[start] != last:
+                keys, weights, last, held = [], [], part[start], None
+            key, weight, doc = (c.slice(start, end - start) for c in batch.columns[1:])
+            n = doc.null_count
+            if n:
+                # Copies, because the rows of strings take several times the room of these columns.
+                keys.append(key[:n].to_numpy().view(U64).copy())
+                weights.append(weight[:n].to_numpy().copy())
+            if n < len(doc):
+                if held is None:
+                    held = Table.of(np.concatenate(keys), np.concatenate(weights))
+                    keys, weights = [], []
+                yield from _score_docs(doc[n:], held, tokens, smoothed)
+
+
+def _score_docs(docs: pa.StructArray, weights: Table, tokens: Table, smoothed: int) -> Iterator[pa.RecordBatch]:
+    *others, column = docs.flatten()
+    for texts in w.chunks(column, CHUNK_BYTES):
+        texts = lowered(texts)
+        own, bounds = strings(texts, DEPTH)
+        probability = np.add.reduceat(weights.find(own)[0].astype(np.float64), bounds[:-1])
+        own, starts = _tokens(texts)
+        count, known = tokens.find(own)
+        rare = np.flatnonzero(~known)
+        columns = [
+            *(c.slice(texts.first, texts.last - texts.first) for c in others),
+            pa.array(np.diff(starts)),
+            pa.array(np.add.reduceat(known.astype(np.int64), starts[:-1])),
+            pa.array(np.add.reduceat(np.where(known, np.log10((count + 1) / smoothed), 0), starts[:-1])),
+            pa.array(probability),
+            pa.array(np.diff(bounds)),
+            w.long_lists(own[rare].view(np.int64), np.searchsorted(rare, starts)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _SCORED.split(", ")])
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of all rows of ``docs`` (doc_id, text) under a model of the rows not held out.
 
@@ -366,50 +430,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training = rows.where("NOT held_out").select("text")
     tokens = staged(training.mapInArrow(_count_tokens, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "tokens")
     n, kinds, *known_tokens = _frequent(tokens)
-    frequent = docs.sparkSession.sparkContext.broadcast(known_tokens)
+    frequent = docs.sparkSession.sparkContext.broadcast(Table.of(*known_tokens))
     smoothed = n + kinds + 1
-    fields = (
-        "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, "
-        "n_strings long, rare array<long>"
-    )
-    tables: list[Table] = []
-
-    def score(group: pa.Table) -> pa.Table | None:
-        if not tables:
-            tables.append(Table.of(*frequent.value))
-        is_text = group["doc"].is_valid()
-        is_string = pc.invert(is_text)
-        key, weight = (group[c].filter(is_string).to_numpy() for c in ("key", "weight"))
-        # The rows of strings take more room than the texts; they are freed before the table is built.
-        group = pa.Table.from_struct_array(group["doc"].filter(is_text)).combine_chunks()
-        strings_held = Table.of(key.view(U64), weight)
-        del key, weight
-        out = []
-        for column in group["text"].chunks:
-            for texts in w.chunks(column):
-                texts = lowered(texts)
-                own, bounds = strings(texts, DEPTH)
-                probability = np.add.reduceat(strings_held.find(own)[0].astype(np.float64), bounds[:-1])
-                own, starts = _tokens(texts)
-                count, known = tables[0].find(own)
-                base = np.add.reduceat(np.where(known, np.log10((count + 1) / smoothed), 0), starts[:-1])
-                rare = np.flatnonzero(~known)
-                columns = [
-                    *(group[c].slice(texts.first, texts.last - texts.first).combine_chunks() for c in ("row", "doc_id", "held_out")),
-                    pa.array(np.diff(starts)),
-                    pa.array(np.add.reduceat(known.astype(np.int64), starts[:-1])),
-                    pa.array(base),
-                    pa.array(probability),
-                    pa.array(np.diff(bounds)),
-                    w.long_lists(own[rare].view(np.int64), np.searchsorted(rare, starts)),
-                ]
-                out.append(pa.table(columns, [f.split()[0] for f in fields.split(", ")]))
-        return pa.concat_tables(out) if out else None
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _score_parts(batches, frequent.value, smoothed)
 
     # Most rows are strings, so a text's columns are one struct, which takes little room where it is missing.
     whole = rows.select("part", F.struct("row", "doc_id", "held_out", "text").alias("doc"))
-    parts = found.select("part", "key").join(weights, "key").unionByName(whole, allowMissingColumns=True)
-    scored = staged(by_group(parts, ["part"], score, fields), "scored")
+    parts = found.join(weights, "key").select("part", "key", "weight").unionByName(whole, allowMissingColumns=True)
+    parts = parts.repartition("part").sortWithinPartitions("part", F.col("doc").isNotNull())
+    scored = staged(parts.mapInArrow(score, _SCORED), "scored")
     rest = scored.select("row", F.explode("rare").alias("key")).join(tokens, "key", "left")
     rest = rest.groupBy(F.col("row").alias("of")).agg(
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smoothed)))).alias("more"), F.count("n").alias("more_known")
